@@ -20,7 +20,7 @@ from quarry.operators.tickets import STREET_CODES, model_columns
 from quarry.plans import features as feat
 from quarry.plans import training as tr
 from quarry.plans.inference import batch_classifier, linear_scorer_factory
-from quarry.session import new_work_path
+from quarry.session import new_work_path, ship_package
 from quarry.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -254,6 +254,7 @@ def digit_classifier_training(spark: SparkSession, tables_dir: str, model_path:
 
 def score_images(spark: SparkSession, images: DataFrame, model_path: str, batch_size: int = 64) -> DataFrame:
     """Score every valid image with a saved digit model, in batches, as ``struct<class: bigint>``."""
+    ship_package(spark)
     model = LogisticRegressionModel.load(model_path)
     factory = linear_scorer_factory(spark, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     predict = batch_classifier(factory, batch_size)
