@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from quarry.jobs import models
-from quarry.operators.records import FLOWER_MEASURES
+from quarry.operators.records import FLOWER_MEASURES, parse_ticket_records
+from quarry.operators.sessions import sessionize
 from quarry.session import new_work_path
 from quarry.sources.sinks import write_table
+from quarry.sources.tables import read_table
 from quarry.sources.topics import stream_table
 from quarry.streaming import flows
 from quarry.streaming.sinks import drain_and_stop, read_appended, read_latest_batch, read_latest_per_key, run_to_end
@@ -208,3 +210,16 @@ def notified_line_count_stream(spark: SparkSession, tables_dir: str) -> DataFram
     objects = spark.read.parquet(f"{tables_dir.rstrip('/')}/bucket_objects.parquet")
     run_to_end(flows.notified_line_counts(notices, objects, out, ck))
     return read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
+
+
+def ticket_plate_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of ticket records per plate over the whole topic, in batch, with hot plates split across tasks.
+
+    The batch twin of ``stream_session_counts``: same rows, but a plate
+    holding a large share of records is cut by time across partitions
+    instead of landing in one task.
+    """
+    fields = parse_ticket_records(read_table(spark, tables_dir, "topic_records")).where(F.col("line").isNotNull())
+    timed = fields.where((F.col("plate_id") != F.lit("")) & F.col("event_time").isNotNull())
+    sessions = sessionize(timed, F.col("plate_id"), F.col("event_time"), gap_seconds)
+    return sessions.withColumnRenamed("key", "plate_id")

@@ -102,6 +102,12 @@ def test_ticket_location_laws(spark, sf01, scratch):
     tickets = spark.read.parquet(f"{sf01}/parking_tickets.parquet")
     assert r.n_train + r.n_test + r.n_dropped == tickets.count()
     assert r.n_dropped > 0
+    from quarry.plans import features as feat
+    data = models._ticket_model_frame(tickets).withColumn(
+        "part", feat.train_test_part(F.col("summons_number").cast("bigint"), models.SEED))
+    test = data.where("part = 'test' AND violation_location IS NOT NULL")
+    majority = test.groupBy("violation_location").count().agg(F.max("count")).first()[0] / test.count()
+    assert r.test_accuracy > majority
     model = PipelineModel.load(f"{scratch}/t")
     assert "predicted_label" in model.transform(
         models._ticket_model_frame(tickets).drop("violation_location")).columns
