@@ -159,3 +159,29 @@ def staged_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = feat.staged_feature_pipeline(numeric, "issuing_agency").fit(data.where(~is_test))
     scored = model.transform(data.where(is_test))
     return feat.features_as_array(scored).select("summons_number", "features")
+
+
+_BOROUGH_CASE = "CASE upper(trim(violation_county)) " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in ops.COUNTY_BOROUGHS.items()) + " END"
+
+TICKET_BOROUGH_COUNTS_SQL = f"SELECT {_BOROUGH_CASE} AS borough, count(*) AS tickets FROM parking_tickets GROUP BY 1"
+
+TICKET_SUMMONS_CONFLICTS_SQL = """
+SELECT summons_number, count(*) AS rows, list_sort(list_distinct(list(violation_code))) AS violation_codes
+FROM parking_tickets GROUP BY summons_number HAVING count(DISTINCT violation_code) > 1
+"""
+
+
+def ticket_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per borough, with county codes and names in any case mapped to one borough."""
+    return ops.borough_counts(_tickets(spark, tables_dir))
+
+
+def ticket_summons_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket numbers reused with a different violation code: each with its sorted codes and row count.
+
+    NULL codes are not counted as a code.  The set of codes per number is
+    built by a partial aggregate before the shuffle, so a number repeated
+    many times costs one small set per task.
+    """
+    return ops.summons_conflicts(_tickets(spark, tables_dir))

@@ -34,3 +34,35 @@ def daily_counts(tickets: DataFrame) -> DataFrame:
     """
     return tickets.groupBy(issue_day(F.col("issue_date")).alias("issue_day"), "violation_location") \
         .agg(F.count(F.lit(1)).alias("tickets"))
+
+
+# County spellings on tickets (codes and names, any case) and the borough each means.
+COUNTY_BOROUGHS = {
+    "NY": "Manhattan", "MN": "Manhattan", "MAN": "Manhattan", "MANHATTAN": "Manhattan", "NEW YORK": "Manhattan",
+    "K": "Brooklyn", "BK": "Brooklyn", "KINGS": "Brooklyn", "BROOKLYN": "Brooklyn",
+    "Q": "Queens", "QN": "Queens", "QNS": "Queens", "QUEENS": "Queens",
+    "BX": "Bronx", "BRONX": "Bronx",
+    "R": "Staten Island", "ST": "Staten Island", "RICH": "Staten Island", "RICHMOND": "Staten Island",
+    "STATEN ISLAND": "Staten Island",
+}
+
+
+def borough(county: Column) -> Column:
+    """The borough a county field names, matched on its trimmed upper-case text; NULL when unknown."""
+    key = F.upper(F.trim(county))
+    mapping = F.create_map(*[F.lit(x) for pair in COUNTY_BOROUGHS.items() for x in pair])
+    return mapping[key]
+
+
+def borough_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per borough, the county spellings unified; unknown or missing counties form a NULL group."""
+    return tickets.groupBy(borough(F.col("violation_county")).alias("borough")) \
+        .agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def summons_conflicts(tickets: DataFrame) -> DataFrame:
+    """Ticket numbers that appear with more than one violation code, with their codes and row counts."""
+    grouped = tickets.groupBy("summons_number").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_set("violation_code")).alias("violation_codes"))
+    return grouped.where(F.size("violation_codes") > 1)

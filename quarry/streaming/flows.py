@@ -185,8 +185,9 @@ NOTICE_SCHEMA = StructType([StructField("message_id", StringType()), StructField
                             StructField("newline_count", LongType())])
 
 
-def notified_line_counts(notices: DataFrame, objects: DataFrame, output_path: str, checkpoint_path: str,
-                         dedupe_within: str | None = None, trigger=None) -> StreamingQuery:
+def notified_line_counts(notices: DataFrame, objects: DataFrame | None, output_path: str, checkpoint_path: str,
+                         dedupe_within: str | None = None, trigger=None,
+                         counts: DataFrame | None = None) -> StreamingQuery:
     """For each notice (deliveries sharing a message id are one), the LF count of the object it names.
 
     Deduplication keeps every message id seen in state, so a redelivery is
@@ -194,13 +195,19 @@ def notified_line_counts(notices: DataFrame, objects: DataFrame, output_path: st
     watermark on publish time instead.  The objects side is read when each
     batch runs, so a notice is counted only after its object has been read.
     Notices naming missing objects are also written to ``missing``.
+
+    With a very large object store, pass ``counts`` instead of ``objects``:
+    a table of (object_path, newline_count), such as the output of
+    ``object_line_counts``, so each batch joins one short row per object
+    rather than re-reading object contents.
     """
     if dedupe_within:
         unique = notices.withWatermark("publish_time", dedupe_within).dropDuplicatesWithinWatermark(["message_id"])
     else:
         unique = notices.dropDuplicates(["message_id"])
     named = unique.select("message_id", utf8_or_null(F.col("data")).alias("object_name"))
-    counts = newline_counts(objects).withColumnRenamed("object_path", "_path")
+    counts = (counts if counts is not None else newline_counts(objects)) \
+        .select(F.col("object_path").alias("_path"), "newline_count")
     joined = named.join(counts, named.object_name == counts._path, "left")
     result = joined.select("message_id", "object_name", F.col("_path").isNotNull().alias("found"), "newline_count")
     outputs = {"counts": lambda b: b, "missing": lambda b: b.where(~F.col("found"))}

@@ -190,3 +190,17 @@ def test_watermark_drops_rows_for_closed_windows(spark, scratch):
     assert "05:00" not in got
     assert got.get("02:00") == 1
     assert got["00:00"] + dropped == 3
+
+
+def test_notified_counts_from_a_count_table(spark, sf01, scratch):
+    notices = f"{sf01}/object_notifications.parquet"
+    objects = spark.read.parquet(f"{sf01}/bucket_objects.parquet")
+    counted = f"{scratch}/counted"
+    folder = f"{scratch}/objects"
+    arrive(spark, objects, folder)
+    run_to_end(flows.object_line_counts(stream_folder(spark, folder, objects.schema), counted, f"{scratch}/ck1"))
+    table = spark.read.parquet(counted)
+    out = run_twice(spark, f"{scratch}/n", notices, "delivery_id",
+                    lambda s, o, c: flows.notified_line_counts(s, None, o, c, counts=table))
+    got = read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
+    assert_matches_sql(got, streams.NOTIFIED_LINE_COUNT_STREAM_SQL, sf01)

@@ -13,6 +13,8 @@ CASES = [
     ("index_categories", tickets.index_categories_skip, tickets.INDEX_CATEGORIES_SKIP_SQL),
     ("impute_mean", tickets.impute_mean, tickets.IMPUTE_MEAN_SQL),
     ("staged", tickets.staged_fit_transform, tickets.STAGED_FIT_TRANSFORM_SQL),
+    ("ticket_boroughs", tickets.ticket_borough_counts, tickets.TICKET_BOROUGH_COUNTS_SQL),
+    ("ticket_conflicts", tickets.ticket_summons_conflicts, tickets.TICKET_SUMMONS_CONFLICTS_SQL),
     ("index_labels", flowers.index_labels, flowers.INDEX_LABELS_SQL),
     ("assemble", flowers.assemble_features, flowers.ASSEMBLE_FEATURES_SQL),
     ("polynomial", flowers.expand_polynomial, flowers.EXPAND_POLYNOMIAL_SQL),
