@@ -104,10 +104,11 @@ def _tune_flowers(spark: SparkSession, tables_dir: str, estimator, param, values
     scored = decode.transform(tuned.best_model.transform(test))
     hit = F.when(F.col("predicted_class") == F.col("classn"), 1.0).otherwise(0.0)
     figures = scored.agg(F.avg(hit).alias("acc"), F.count(F.lit(1)).alias("n_test")).first()
-    n_all = flowers.count()
-    n_train = train.count()
+    in_train = tr.usable_flower(MEASURES) & (feat.train_test_part(F.col("specimen_id"), SEED) == F.lit("train"))
+    totals = flowers.agg(F.count(F.lit(1)).alias("n_all"), F.count_if(in_train).alias("n_train")).first()
     summary = {"cv_weighted_f1": float(tuned.avg_metrics[tuned.best_index]), "test_accuracy": figures.acc,
-               "n_train": n_train, "n_test": figures.n_test, "n_dropped": n_all - n_train - figures.n_test}
+               "n_train": totals.n_train, "n_test": figures.n_test,
+               "n_dropped": totals.n_all - totals.n_train - figures.n_test}
     return tuned, label_model, summary
 
 
@@ -186,13 +187,14 @@ def train_ticket_model(tickets: DataFrame, reg_param: float = 0.01):
     train = data.where(F.col("part") == "train")
     fitted = pipeline.fit(train)
     test_scored = fitted.transform(data.where(F.col("part") == "test"))
-    train_kept = fitted.transform(train)
     figures = test_scored.agg(F.avg(F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0)).alias("acc"),
                               F.count(F.lit(1)).alias("n_test")).first()
-    n_train = train_kept.count()
-    n_all = data.count()
-    summary = {"test_accuracy": figures.acc, "n_train": n_train, "n_test": figures.n_test,
-               "n_dropped": n_all - n_train - figures.n_test}
+    # Training rows survive the fitted indexers exactly when their three categories are present.
+    kept = F.col("registration_state").isNotNull() & F.col("issuing_agency").isNotNull() \
+        & F.col("violation_location").isNotNull() & (F.col("part") == F.lit("train"))
+    totals = data.agg(F.count(F.lit(1)).alias("n_all"), F.count_if(kept).alias("n_train")).first()
+    summary = {"test_accuracy": figures.acc, "n_train": totals.n_train, "n_test": figures.n_test,
+               "n_dropped": totals.n_all - totals.n_train - figures.n_test}
     return tr.scoring_model(fitted, 2, "predicted_label"), summary
 
 
@@ -210,11 +212,14 @@ def ticket_location_training(spark: SparkSession, tables_dir: str, model_path: s
 
 # ----------------------------------------------------------------------------- digit classifier
 
+def _usable_digit():
+    """True for images of exactly 784 values whose label, trimmed, is one digit."""
+    return is_valid_image(F.col("image")) & strip_blanks(F.col("label")).rlike(r"^[0-9]$")
+
+
 def _digit_rows(images: DataFrame) -> DataFrame:
-    """Images of exactly 784 values whose trimmed label is one digit, with that digit as ``label``."""
-    label = strip_blanks(F.col("label"))
-    return images.where(is_valid_image(F.col("image")) & label.rlike(r"^[0-9]$")) \
-        .withColumn("label", label.cast("double"))
+    """Usable images with their digit as a numeric ``label``."""
+    return images.where(_usable_digit()).withColumn("label", strip_blanks(F.col("label")).cast("double"))
 
 
 def train_digit_classifier(images: DataFrame, reg_param: float = 0.01, max_iter: int = 100):
@@ -244,9 +249,10 @@ def digit_classifier_training(spark: SparkSession, tables_dir: str, model_path:
     scored = model.transform(test)
     figures = scored.agg(F.avg(F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0)).alias("acc"),
                          F.count(F.lit(1)).alias("n_test")).first()
-    n_train = train.count()
-    summary = {"test_accuracy": figures.acc, "n_train": n_train, "n_test": figures.n_test,
-               "n_dropped": images.count() - n_train - figures.n_test,
+    in_train = _usable_digit() & (feat.train_test_part(F.col("image_id"), SEED) == F.lit("train"))
+    totals = images.agg(F.count(F.lit(1)).alias("n_all"), F.count_if(in_train).alias("n_train")).first()
+    summary = {"test_accuracy": figures.acc, "n_train": totals.n_train, "n_test": figures.n_test,
+               "n_dropped": totals.n_all - totals.n_train - figures.n_test,
                "iterations": int(model.summary.totalIterations), "final_loss": history[-1][1]}
     return _summary_frame(spark, summary, "test_accuracy double, n_train bigint, n_test bigint, n_dropped bigint, "
                                           "iterations int, final_loss double")

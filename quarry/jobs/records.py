@@ -168,14 +168,10 @@ def ticket_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_text_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every raw topic record value as a text line, then read the folder back as lines."""
     output_path = output_path or new_work_path(spark, "record-lines")
-    write_text_lines_to(read_table(spark, tables_dir, "topic_records"), output_path)
+    sinks.write_text_lines(read_table(spark, tables_dir, "topic_records"), "record_value", output_path)
     return spark.read.option("lineSep", "\n").text(output_path).withColumnRenamed("value", "line")
 
 
-def write_text_lines_to(records: DataFrame, output_path: str) -> None:
-    sinks.write_text_lines(records, "record_value", output_path)
-
-
 def topic_dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the first delivery of each message id and count the later redeliveries."""
     return first_deliveries(read_table(spark, tables_dir, "topic_records"))

@@ -39,13 +39,18 @@ def mean_imputer(columns: list[str]) -> Imputer:
     return Imputer(inputCols=columns, outputCols=columns, strategy="mean")
 
 
-def complete_rows(df: DataFrame, columns: list[str], allow_nan: bool = True) -> DataFrame:
-    """Rows with every column non-NULL (and, unless allowed, not NaN)."""
+def complete_condition(columns: list[str], allow_nan: bool = True) -> Column:
+    """True when every column is non-NULL (and, unless allowed, not NaN)."""
     cond = None
     for c in columns:
         ok = F.col(c).isNotNull() if allow_nan else (F.col(c).isNotNull() & ~F.isnan(F.col(c)))
         cond = ok if cond is None else (cond & ok)
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, columns: list[str], allow_nan: bool = True) -> DataFrame:
+    """Rows with every column non-NULL (and, unless allowed, not NaN)."""
+    return df.where(complete_condition(columns, allow_nan))
 
 
 def assemble_array(columns: list[str]) -> Column:

@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from quarry.session import build_session  # noqa: E402
+from quarry.session import build_session
 
 
 def data_root() -> str:

@@ -128,3 +128,14 @@ def test_digit_training_and_batch_inference(spark, sf01, scratch):
     labelled = a.where(F.trim("label").rlike("^[0-9]$"))
     share = labelled.agg(F.avg((F.col("prediction.class") == F.trim("label").cast("int")).cast("double"))).first()[0]
     assert share >= 0.8
+
+
+def test_optional_stages_feed_the_classifier(spark, sf001):
+    from pyspark.ml import Pipeline
+    rows = tr.flower_rows(spark.read.parquet(f"{sf001}/flower_specimens.parquet"), models.MEASURES)
+    labelled = tr.fit_label_indexer(rows, "classn").transform(rows)
+    for degree, scale, width in ((None, False, 4), (2, False, 14), (3, True, 34), (None, True, 4)):
+        stages = tr.feature_stages(models.MEASURES, degree, scale)
+        fitted = Pipeline(stages=[*stages, tr.elastic_net_logistic(0.01, 0.8, 50)]).fit(labelled)
+        assert fitted.stages[-1].coefficientMatrix.numCols == width
+        assert fitted.stages[-1].getFeaturesCol() == stages[-1].getOutputCol() == "features"

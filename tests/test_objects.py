@@ -24,6 +24,7 @@ def test_object_jobs_match_sql(spark, sf01, odd, name, job, sql):
 
 
 def objects_of(spark, contents):
+    """Objects made up for the test; some hold deliberately invalid UTF-8 bytes."""
     rows = [(f"obj-{i}", bytearray(c), "text/csv" if c.startswith(b"h") else "text/plain") for i, c in enumerate(contents)]
     return spark.createDataFrame(rows, "object_path string, content binary, content_type string")
 

@@ -26,6 +26,7 @@ def test_record_jobs_match_sql(spark, sf01, odd, name, job, sql):
 
 
 def test_flower_line_cases(spark):
+    # Record lines made up for the test, malformed ones included on purpose.
     lines = [
         ("1.5,2.5,3.5,0.5,alpha", None),
         ("1.5,2.5,3.5,0.5,alpha,extra", None),

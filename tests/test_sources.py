@@ -11,6 +11,7 @@ from quarry.streaming.sinks import run_to_end
 
 
 def write_files(folder, contents):
+    """Write files made up for the test."""
     os.makedirs(folder, exist_ok=True)
     for i, c in enumerate(contents):
         with open(os.path.join(folder, f"f{i}.txt"), "wb") as f:
@@ -39,6 +40,7 @@ def test_file_lines_and_counts(spark, scratch):
 def test_csv_with_header_and_spaces(spark, scratch):
     folder = f"{scratch}/csv"
     os.makedirs(folder)
+    # A ticket CSV made up for the test.
     with open(f"{folder}/t.csv", "w") as f:
         f.write("Summons Number,Plate ID,Street Code1\n1,AB,5\n2,,\n")
     df = read_csv(spark, folder)

@@ -5,7 +5,6 @@ import os
 import shutil
 import uuid
 
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from quarry.streaming.sinks import (
     BatchFolders, read_appended, read_latest_batch, read_latest_per_key, run_to_end,
 )
 from quarry.sources.topics import stream_folder
-from tests.oracle import assert_matches_sql, duck, rows_of_duck, rows_of_spark
+from tests.oracle import assert_matches_sql
 
 
 def arrive(spark, df, folder):
@@ -102,6 +101,7 @@ def test_drain_counts_then_rerun_reads_nothing(spark, sf01, scratch):
 
 
 def test_batch_writer_is_idempotent_per_batch_id(spark, scratch):
+    # A retried batch: the same made-up rows written twice under one batch id.
     writer = BatchFolders(f"{scratch}/o", {"rows": lambda b: b})
     batch = spark.range(5)
     writer(batch, 3)

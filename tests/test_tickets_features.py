@@ -45,6 +45,7 @@ def test_polynomial_order_matches_spark_ml(spark):
 
 
 def test_label_index_ties_sort_as_text(spark):
+    # Category values made up for the test.
     df = spark.createDataFrame([("10",), ("2",), ("7",), ("7",), (None,)], "v string")
     got = [(r.v, r.label_index) for r in feat.label_index_table(df, "v").orderBy("label_index").collect()]
     assert got == [("7", 0.0), ("10", 1.0), ("2", 2.0)]
