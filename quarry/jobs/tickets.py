@@ -185,3 +185,28 @@ def ticket_summons_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     many times costs one small set per task.
     """
     return ops.summons_conflicts(_tickets(spark, tables_dir))
+
+
+TICKET_HOURLY_COUNTS_SQL = """
+SELECT CAST(substr(violation_time, 1, 2) AS INTEGER) % 12 + CASE WHEN substr(violation_time, 5, 1) = 'P' THEN 12 ELSE 0 END
+         AS hour,
+       count(*) AS tickets
+FROM parking_tickets
+WHERE regexp_full_match(violation_time, '(0[1-9]|1[0-2])[0-5][0-9][AP]')
+GROUP BY 1
+"""
+
+
+def ticket_hourly_counts(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Tickets per hour of day from the raw violation time; the number of unreadable times is reported.
+
+    Like the daily counts, the hour aggregate is computed once and written;
+    the report (one row, ``unreadable_times``) and the result both read it.
+    """
+    base = report_path or new_work_path(spark, "ticket-hourly-counts")
+    write_table(ops.hourly_counts(_tickets(spark, tables_dir)), f"{base}/counts")
+    counts = spark.read.parquet(f"{base}/counts")
+    unreadable = counts.where(F.col("hour").isNull()).agg(
+        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("unreadable_times"))
+    write_table(unreadable.coalesce(1), f"{base}/report")
+    return counts.where(F.col("hour").isNotNull())

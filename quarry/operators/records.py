@@ -81,9 +81,13 @@ def rejected_flowers(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("record_offset", "record_value", "reason")
 
 
+# A ``spam`` member whose value is a JSON string (from_json alone would turn a number into text).
+SPAM_IS_STRING = r'"spam"\s*:\s*"'
+
+
 def ticket_line(value: Column) -> Column:
-    """The ``spam`` line of a ticket record, or NULL when the value is not a JSON object holding it."""
-    return F.from_json(value, "message STRING, spam STRING")["spam"]
+    """The ``spam`` line of a ticket record, or NULL unless the value is a JSON object with a string ``spam``."""
+    return F.when(value.rlike(SPAM_IS_STRING), F.from_json(value, "message STRING, spam STRING")["spam"])
 
 
 def ticket_fields(df: DataFrame, line_col: str = "line") -> DataFrame:

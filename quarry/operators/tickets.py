@@ -66,3 +66,20 @@ def summons_conflicts(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set("violation_code")).alias("violation_codes"))
     return grouped.where(F.size("violation_codes") > 1)
+
+
+# Violation times are written HHMM with A or P: hour 01-12, minute 00-59.
+VIOLATION_TIME_SHAPE = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]$"
+
+
+def violation_hour(violation_time: Column) -> Column:
+    """Hour of day 0-23 from ``HHMM`` plus ``A``/``P`` (12A is 0, 12P is 12); NULL when unreadable."""
+    hour12 = F.substring(violation_time, 1, 2).cast("int") % 12
+    return F.when(violation_time.rlike(VIOLATION_TIME_SHAPE),
+                  hour12 + F.when(F.substring(violation_time, 5, 1) == F.lit("P"), 12).otherwise(0))
+
+
+def hourly_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per hour of day; unreadable or missing times form the NULL-hour group."""
+    return tickets.groupBy(violation_hour(F.col("violation_time")).alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("tickets"))

@@ -15,6 +15,7 @@ CASES = [
     ("staged", tickets.staged_fit_transform, tickets.STAGED_FIT_TRANSFORM_SQL),
     ("ticket_boroughs", tickets.ticket_borough_counts, tickets.TICKET_BOROUGH_COUNTS_SQL),
     ("ticket_conflicts", tickets.ticket_summons_conflicts, tickets.TICKET_SUMMONS_CONFLICTS_SQL),
+    ("ticket_hours", tickets.ticket_hourly_counts, tickets.TICKET_HOURLY_COUNTS_SQL),
     ("index_labels", flowers.index_labels, flowers.INDEX_LABELS_SQL),
     ("assemble", flowers.assemble_features, flowers.ASSEMBLE_FEATURES_SQL),
     ("polynomial", flowers.expand_polynomial, flowers.EXPAND_POLYNOMIAL_SQL),
@@ -71,3 +72,13 @@ def test_split_is_repeatable_and_near_80_20(spark, sf01):
     assert a.exceptAll(b).count() == 0
     share = a.agg(F.avg((F.col("part") == "test").cast("double"))).first()[0]
     assert 0.18 <= share <= 0.22
+
+
+def test_violation_hours(spark):
+    from quarry.operators.tickets import violation_hour
+    # Time texts made up for the test, malformed ones included.
+    cases = [("1200A", 0), ("1259P", 12), ("0108P", 13), ("1145P", 23), ("1275P", None), ("08:5A", None),
+             ("0000A", None), ("0930X", None), (None, None)]
+    df = spark.createDataFrame(cases, "t string, want int")
+    for r in df.select(violation_hour(F.col("t")).alias("h"), "want").collect():
+        assert r.h == r.want
