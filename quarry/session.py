@@ -10,9 +10,23 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOT: dict[str, str] = {}
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partitions for an input size: about ``target_bytes`` each, at least two per core.
+
+    AQE coalesces partitions that turn out small, so starting high is cheap,
+    while too few partitions at 100 TB would spill or fail.
+    """
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "quarry", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, AQE, Arrow, no web UI."""
+    """A session with the settings the jobs assume.
+
+    UTC time; AQE with partition coalescing and skew-join splitting; Arrow
+    for pandas UDFs; RocksDB state for streams, so deduplication and session
+    state live off the JVM heap and checkpoint incrementally; no web UI.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -22,6 +36,9 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
