@@ -25,7 +25,8 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
 
     UTC time; AQE with partition coalescing and skew-join splitting; Arrow
     for pandas UDFs; RocksDB state for streams, so deduplication and session
-    state live off the JVM heap and checkpoint incrementally; no web UI.
+    state live off the JVM heap and checkpoint incrementally; session windows
+    pre-merged per partition before their shuffle; no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Merge session windows inside each partition before the shuffle, so a hot key's
+        # records reach the session operator as a few partial sessions, not as every row.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
