@@ -40,13 +40,21 @@ def batch_classifier(model_factory: Callable[[], Scorer], batch_size: int = 64,
     return predict
 
 
-def linear_scorer_factory(spark: SparkSession, weights: np.ndarray, intercepts: np.ndarray) -> Callable[[], Scorer]:
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def linear_scorer_factory(spark: SparkSession, weights: np.ndarray, intercepts: np.ndarray,
+                          max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[], Scorer]:
     """Factory of a linear scorer ``x @ W.T + b`` whose weights travel once per executor as a broadcast.
 
     The broadcast holds classes x features values, bounded by the model, not
-    by the data.
+    by the data; a model above ``max_bytes`` is refused rather than shipped.
     """
-    shared = spark.sparkContext.broadcast((np.asarray(weights, dtype=np.float64), np.asarray(intercepts, dtype=np.float64)))
+    w = np.asarray(weights, dtype=np.float64)
+    b = np.asarray(intercepts, dtype=np.float64)
+    if w.nbytes + b.nbytes > max_bytes:
+        raise ValueError(f"model of {w.nbytes + b.nbytes} bytes exceeds the broadcast bound of {max_bytes}")
+    shared = spark.sparkContext.broadcast((w, b))
 
     def factory() -> Scorer:
         w, b = shared.value
