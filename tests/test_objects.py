@@ -81,3 +81,32 @@ def test_line_total_equals_sum_of_line_counts(spark, sf01):
     total = jobs.line_count_job(spark, sf01).first().line_count
     per_object = jobs.count_lines_per_object(spark, sf01).agg(F.sum("line_count")).first()[0]
     assert total == per_object
+
+
+def brute_lines(content: bytes):
+    """Lines of an object cut at LF in plain Python: final LF ends the last line, one CR stripped."""
+    if not content:
+        return []
+    if content.endswith(b"\n"):
+        content = content[:-1]
+    return [piece[:-1] if piece.endswith(b"\r") else piece for piece in content.split(b"\n")]
+
+
+def test_text_lines_equal_brute_force(spark, sf01, odd):
+    import pyarrow.parquet as pq
+    for tables in (sf01, odd):
+        table = pq.read_table(f"{tables}/bucket_objects.parquet", columns=["object_path", "content"]).to_pylist()
+        got = {}
+        for r in jobs.scan_text_lines(spark, tables).collect():
+            got[(r.object_path, r.line_number)] = r.line
+        want_count = 0
+        for obj in table:
+            for i, raw in enumerate(brute_lines(obj["content"]), start=1):
+                want_count += 1
+                key = (obj["object_path"], i)
+                assert key in got
+                try:
+                    assert got[key] == raw.decode("utf-8")
+                except UnicodeDecodeError:
+                    pass
+        assert len(got) == want_count
