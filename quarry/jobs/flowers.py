@@ -150,3 +150,27 @@ def evaluate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted F1 of the petal-length stand-in classifier over rows with a class."""
     return metrics.weighted_f1(_rule_scored(spark, tables_dir), "classn", "predicted")
+
+
+FLOWER_CLASS_SUMMARY_SQL = """
+SELECT classn, count(*) AS specimens,
+       avg(sepal_length) AS mean_sepal_length, avg(sepal_width) AS mean_sepal_width,
+       avg(petal_length) AS mean_petal_length, avg(petal_width) AS mean_petal_width,
+       stddev_samp(petal_length) AS sd_petal_length, stddev_samp(petal_width) AS sd_petal_width
+FROM flower_specimens
+WHERE classn IS NOT NULL
+  AND sepal_length IS NOT NULL AND NOT isnan(sepal_length) AND sepal_width IS NOT NULL AND NOT isnan(sepal_width)
+  AND petal_length IS NOT NULL AND NOT isnan(petal_length) AND petal_width IS NOT NULL AND NOT isnan(petal_width)
+GROUP BY classn
+"""
+
+
+def flower_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class: specimens with complete measures, the mean of each measure, and petal deviations."""
+    rows = feat.complete_rows(_flowers(spark, tables_dir), MEASURES, allow_nan=False) \
+        .where(F.col("classn").isNotNull())
+    return rows.groupBy("classn").agg(
+        F.count(F.lit(1)).alias("specimens"),
+        *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
+        F.stddev_samp("petal_length").alias("sd_petal_length"),
+        F.stddev_samp("petal_width").alias("sd_petal_width"))

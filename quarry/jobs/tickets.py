@@ -210,3 +210,24 @@ def ticket_hourly_counts(spark: SparkSession, tables_dir: str, report_path: str
         F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("unreadable_times"))
     write_table(unreadable.coalesce(1), f"{base}/report")
     return counts.where(F.col("hour").isNotNull())
+
+
+MISSING_PLATE = "BLANKPLATE"
+
+TICKET_TOP_PLATES_SQL = """
+SELECT plate_id, count(*) AS tickets
+FROM parking_tickets WHERE plate_id IS NOT NULL AND plate_id <> 'BLANKPLATE'
+GROUP BY plate_id ORDER BY tickets DESC, plate_id LIMIT 20
+"""
+
+
+def ticket_top_plates(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` plates with the most tickets (ties by plate text); missing plates are left out.
+
+    Counting is a partial aggregate, so a fleet plate with a large share of all
+    tickets costs one partial count per task; the ranking is a top-k.
+    """
+    tickets = _tickets(spark, tables_dir).where(
+        F.col("plate_id").isNotNull() & (F.col("plate_id") != F.lit(MISSING_PLATE)))
+    counts = tickets.groupBy("plate_id").agg(F.count(F.lit(1)).alias("tickets"))
+    return preview(counts, [F.col("tickets").desc(), F.col("plate_id").asc()], n)

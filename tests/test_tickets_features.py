@@ -16,6 +16,8 @@ CASES = [
     ("ticket_boroughs", tickets.ticket_borough_counts, tickets.TICKET_BOROUGH_COUNTS_SQL),
     ("ticket_conflicts", tickets.ticket_summons_conflicts, tickets.TICKET_SUMMONS_CONFLICTS_SQL),
     ("ticket_hours", tickets.ticket_hourly_counts, tickets.TICKET_HOURLY_COUNTS_SQL),
+    ("ticket_top_plates", tickets.ticket_top_plates, tickets.TICKET_TOP_PLATES_SQL),
+    ("flower_summary", flowers.flower_class_summary, flowers.FLOWER_CLASS_SUMMARY_SQL),
     ("index_labels", flowers.index_labels, flowers.INDEX_LABELS_SQL),
     ("assemble", flowers.assemble_features, flowers.ASSEMBLE_FEATURES_SQL),
     ("polynomial", flowers.expand_polynomial, flowers.EXPAND_POLYNOMIAL_SQL),
