@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import objects as ops
 from quarry.session import new_work_path
 from quarry.sources.objects import read_objects
-from quarry.sources.sinks import write_table, write_text_lines
+from quarry.sources.sinks import read_split, write_split, write_text_lines
 from quarry.sources.tables import read_table
 
 # LF bytes of a blob, counted over its hex digits taken two at a time.
@@ -115,11 +115,16 @@ def line_count_job(spark: SparkSession, tables_dir: str, output_path: str | None
 def transcode_notification_names(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Decode each notice's payload to the object name it carries; invalid bytes go to quarantine.
 
-    The quarantine folder receives the rows whose payload is not valid UTF-8,
-    with their raw bytes, so they can be inspected or replayed.
+    The quarantine folder (``<path>/outcome=quarantine``) receives the rows
+    whose payload is not valid UTF-8, with their raw bytes, so they can be
+    inspected or replayed.  Every notice is returned, with ``valid`` false
+    and no name for quarantined ones.
     """
-    notices = ops.decode_names(read_table(spark, tables_dir, "object_notifications"))
-    quarantine_path = quarantine_path or new_work_path(spark, "notice-quarantine")
-    write_table(notices.where(~F.col("valid")).select("delivery_id", "message_id", "data", "publish_time"),
-                quarantine_path)
-    return notices.select("delivery_id", "message_id", "object_name", "valid")
+    notices = ops.decode_names(read_table(spark, tables_dir, "object_notifications")) \
+        .select("delivery_id", "message_id", "object_name", "valid", "data", "publish_time")
+    path = quarantine_path or new_work_path(spark, "notice-names")
+    # One pass: valid rows and the quarantine (with raw bytes) land in sibling folders.
+    write_split(notices, F.when(F.col("valid"), "valid").otherwise("quarantine"), path)
+    columns = ["delivery_id", "message_id", "object_name", "valid"]
+    return read_split(spark, path, "valid", columns, notices).unionByName(
+        read_split(spark, path, "quarantine", columns, notices))

@@ -8,6 +8,7 @@ parsed into typed rows, with unparseable records set aside with a reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import objects as objs
 from quarry.operators import records as rec
@@ -15,7 +16,7 @@ from quarry.operators.topics import first_deliveries
 from quarry.session import new_work_path
 from quarry.sources.objects import read_objects
 from quarry.sources import sinks
-from quarry.sources.sinks import write_messages, write_table
+from quarry.sources.sinks import read_split, write_messages, write_split
 from quarry.sources.tables import read_table
 
 # Strict number grammar in DuckDB terms: blanks trimmed, decimals cast, nan/inf spelled out.
@@ -123,11 +124,17 @@ FROM topic_records GROUP BY message_id
 """
 
 
-def flower_record_parse(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Parse flower topic records into four measures and a class; rejects go to a side output."""
-    parsed = rec.parse_flower_records(read_table(spark, tables_dir, "topic_records"))
-    write_table(rec.rejected_flowers(parsed), rejects_path or new_work_path(spark, "flower-rejects"))
-    return rec.accepted_flowers(parsed)
+def flower_record_parse(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Parse flower topic records into four measures and a class; rejects go to a side output.
+
+    One pass writes ``<output>/outcome=accepted`` and ``<output>/outcome=rejected``
+    (with ``record_value`` and ``reason``); the accepted rows are returned.
+    """
+    parsed = rec.parse_flower_records(read_table(spark, tables_dir, "topic_records")) \
+        .select("record_offset", *rec.FLOWER_MEASURES, "classn", "record_value", "reason")
+    path = output_path or new_work_path(spark, "flower-parse")
+    write_split(parsed, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"), path)
+    return read_split(spark, path, "accepted", ["record_offset", *rec.FLOWER_MEASURES, "classn"], parsed)
 
 
 def flower_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,12 +142,17 @@ def flower_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.rejected_flowers(rec.parse_flower_records(read_table(spark, tables_dir, "topic_records")))
 
 
-def ticket_record_fields(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Unpack ticket topic records into 23 named string fields; non-JSON records go to a side output."""
-    parsed = rec.parse_ticket_records(read_table(spark, tables_dir, "topic_records"))
-    rejected = parsed.where(parsed.line.isNull()).select("record_offset", "record_value")
-    write_table(rejected, rejects_path or new_work_path(spark, "ticket-rejects"))
-    return parsed.where(parsed.line.isNotNull()).select("record_offset", *rec.TICKET_COLUMNS)
+def ticket_record_fields(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Unpack ticket topic records into 23 named string fields; non-JSON records go to a side output.
+
+    One pass writes the accepted fields and the rejected raw values under
+    ``<output>/outcome=...``; the accepted rows are returned.
+    """
+    parsed = rec.parse_ticket_records(read_table(spark, tables_dir, "topic_records")) \
+        .select("record_offset", *rec.TICKET_COLUMNS, "record_value", "line")
+    path = output_path or new_work_path(spark, "ticket-fields")
+    write_split(parsed, F.when(F.col("line").isNotNull(), "accepted").otherwise("rejected"), path)
+    return read_split(spark, path, "accepted", ["record_offset", *rec.TICKET_COLUMNS], parsed)
 
 
 def flower_record_publish(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ silently overwrites another run's output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,21 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     Needs the Kafka connector on the classpath; it is not exercised by the tests.
     """
     messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+def write_split(df: DataFrame, outcome: Column, path: str) -> None:
+    """Write rows to ``<path>/outcome=<value>`` folders in one pass over ``df``.
+
+    A job with a result and a side output (rejects, quarantine) parses its
+    input once this way, instead of once per output.
+    """
+    df.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+
+
+def read_split(spark: SparkSession, path: str, value: str, columns: list[str], like: DataFrame) -> DataFrame:
+    """The rows written under one outcome, with ``columns``; empty (typed like ``like``) if none were."""
+    from quarry.sources.topics import path_exists
+    part = f"{path}/outcome={value}"
+    if not path_exists(spark, part):
+        return spark.createDataFrame([], like.select(*columns).schema)
+    return spark.read.parquet(part).select(*columns)
