@@ -40,9 +40,18 @@ def test_hot_key_sessions_equal_brute_force(spark):
     rows += [("HOT", base), ("HOT", base), ("EDGE", base), ("EDGE", base + dt.timedelta(seconds=GAP)),
              ("EDGE", base + dt.timedelta(seconds=2 * GAP + 1))]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
+    want = brute_sessions(rows)
     for parts in (1, 7, 16):
         got = sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP, partitions=parts).collect())
-        assert got == brute_sessions(rows), parts
+        assert got == want, parts
+    # Tiny Arrow batches make sessions continue from one batch to the next within a partition.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for parts in (1, 5):
+            got = sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP, partitions=parts).collect())
+            assert got == want, ("small batches", parts)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_hot_key_is_split_across_partitions(spark):
