@@ -204,3 +204,13 @@ def test_notified_counts_from_a_count_table(spark, sf01, scratch):
                     lambda s, o, c: flows.notified_line_counts(s, None, o, c, counts=table))
     got = read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
     assert_matches_sql(got, streams.NOTIFIED_LINE_COUNT_STREAM_SQL, sf01)
+
+
+def test_bounded_sessions_emit_only_exact_sessions(spark, sf01, scratch):
+    topic = f"{sf01}/topic_records.parquet"
+    out = run_twice(spark, scratch, topic, "record_offset",
+                    lambda s, o, c: flows.plate_sessions(s, o, c, lateness="7 days"))
+    emitted = spark.read.parquet(out)
+    exact = streams.ticket_plate_sessions(spark, sf01)
+    assert emitted.count() > 0
+    assert emitted.select(*exact.columns).exceptAll(exact).count() == 0
