@@ -33,6 +33,7 @@ def job_registry() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="quarry")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -36,6 +36,7 @@ def utf8_lenient(content: Column) -> Column:
 
 
 def byte_length(content: Column) -> Column:
+    """Length of the content in bytes."""
     return F.octet_length(content)
 
 
@@ -46,6 +47,7 @@ def lf_count(content: Column) -> Column:
 
 
 def ends_with_lf(content: Column) -> Column:
+    """True when the last byte of the content is LF."""
     return F.substring(content, -1, 1) == F.unhex(F.lit("0A"))
 
 

@@ -47,6 +47,7 @@ def unwrap_envelope(value: Column, prefix_len: int = len(ENVELOPE_PREFIX),
 
 
 def wrap_envelope(line: Column) -> Column:
+    """A flower line wrapped in its message envelope, as sent on the wire."""
     return F.concat(F.lit(ENVELOPE_PREFIX), line, F.lit(ENVELOPE_SUFFIX))
 
 
@@ -74,10 +75,12 @@ def parse_flower_records(records: DataFrame) -> DataFrame:
 
 
 def accepted_flowers(parsed: DataFrame) -> DataFrame:
+    """The parsed flower rows that were accepted, with their measures and class."""
     return parsed.where(F.col("reason").isNull()).select("record_offset", *FLOWER_MEASURES, "classn")
 
 
 def rejected_flowers(parsed: DataFrame) -> DataFrame:
+    """The flower records that were rejected, with the raw value and the reason."""
     return parsed.where(F.col("reason").isNotNull()).select("record_offset", "record_value", "reason")
 
 

@@ -20,4 +20,5 @@ def first_deliveries(records: DataFrame, key: str = "message_id", order: str = "
 
 
 def records_per_topic(records: DataFrame) -> DataFrame:
+    """Number of records per topic, redeliveries included."""
     return records.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))

@@ -130,4 +130,5 @@ def staged_feature_pipeline(numeric: list[str], categorical: str, features_col:
 
 
 def features_as_array(df: DataFrame, features_col: str = "features") -> DataFrame:
+    """Replace a vector column by a plain array<double>."""
     return df.withColumn(features_col, vector_to_array(F.col(features_col)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def snake_case(name: str) -> str:
+    """A column name with spaces and punctuation turned into lower snake case."""
     return re.sub(r"[^0-9a-zA-Z]+", "_", name.strip()).strip("_").lower()
 
 

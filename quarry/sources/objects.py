@@ -14,6 +14,7 @@ from quarry.sources.tables import read_table
 
 
 def read_objects(spark: SparkSession, tables_dir: str | None, table: str = "bucket_objects") -> DataFrame:
+    """The stored-object table (``object_path``, ``content``, ...)."""
     return read_table(spark, tables_dir, table)
 
 

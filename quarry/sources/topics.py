@@ -18,6 +18,7 @@ from quarry.sources.tables import read_table, table_path
 
 
 def path_is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a directory, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,12 +26,14 @@ def path_is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def read_topic(spark: SparkSession, tables_dir: str | None, table: str = "topic_records") -> DataFrame:
+    """The topic-record table read as a batch."""
     return read_table(spark, tables_dir, table)
 
 

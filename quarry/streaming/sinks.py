@@ -29,6 +29,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def start_append(df: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
                  query_name: str | None = None) -> StreamingQuery:
+    """Start an append-mode query into the Parquet file sink (exactly-once via its commit log)."""
     writer = (df.writeStream.format("parquet").outputMode("append").option("path", output_path)
               .option("checkpointLocation", checkpoint_path).trigger(**(trigger or AVAILABLE_NOW)))
     if query_name:
