@@ -106,10 +106,24 @@ def read_latest_per_key(spark: SparkSession, path: str, schema: StructType, keys
     return rows.withColumn("_n", newest).where(F.col("_n") == 1).select(*schema.fieldNames())
 
 
-def read_latest_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """For complete-mode output: the rows of the newest batch, found by partition pruning."""
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids written under ``path`` (folder names ``batch_id=<n>``), from a directory listing."""
     if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def read_latest_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """For complete-mode output: the rows of the newest batch only, found from the folder listing."""
+    ids = batch_ids(spark, path)
+    if not ids:
         return _empty(spark, schema)
-    rows = spark.read.parquet(path)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(last)).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={max(ids)}").select(*schema.fieldNames())
