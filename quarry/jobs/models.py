@@ -182,7 +182,7 @@ def train_ticket_model(tickets: DataFrame, reg_param: float = 0.01):
     data = _ticket_model_frame(tickets).withColumn(
         "part", feat.train_test_part(F.col("summons_number").cast("bigint"), SEED))
     numeric = ["summons_number", *STREET_CODES]
-    pipeline = tr.ticket_location_pipeline(numeric, ["registration_state", "issuing_agency"],
+    pipeline = tr.ticket_location_estimator(numeric, ["registration_state", "issuing_agency"],
                                            "violation_location", "issuing_agency", reg_param)
     train = data.where(F.col("part") == "train")
     fitted = pipeline.fit(train)

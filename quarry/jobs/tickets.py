@@ -156,7 +156,7 @@ def staged_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = tickets.select("summons_number", F.col("summons_number").cast("double").alias("summons_d"),
                           *[F.col(c).cast("float").alias(c) for c in ops.STREET_CODES], "issuing_agency")
     is_test = (F.col("summons_number") % 5) == 0
-    model = feat.staged_feature_pipeline(numeric, "issuing_agency").fit(data.where(~is_test))
+    model = feat.staged_feature_estimator(numeric, "issuing_agency").fit(data.where(~is_test))
     scored = model.transform(data.where(is_test))
     return feat.features_as_array(scored).select("summons_number", "features")
 

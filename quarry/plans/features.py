@@ -119,7 +119,7 @@ def fold_of(key: Column, seed: int = 42, folds: int = 3) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(folds)).cast("int")
 
 
-def staged_feature_pipeline(numeric: list[str], categorical: str, features_col: str = "features") -> Pipeline:
+def staged_feature_estimator(numeric: list[str], categorical: str, features_col: str = "features") -> Pipeline:
     """Mean imputer on ``numeric``, an indexer on ``categorical`` (skip), then an assembler."""
     index_col = categorical + "_index"
     return Pipeline(stages=[
