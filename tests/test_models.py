@@ -139,3 +139,19 @@ def test_optional_stages_feed_the_classifier(spark, sf001):
         fitted = Pipeline(stages=[*stages, tr.elastic_net_logistic(0.01, 0.8, 50)]).fit(labelled)
         assert fitted.stages[-1].coefficientMatrix.numCols == width
         assert fitted.stages[-1].getFeaturesCol() == stages[-1].getOutputCol() == "features"
+
+
+def test_cross_validation_scores_equal_manual_folds(spark, sf001):
+    from pyspark.ml import Pipeline
+    rows = models.cross_validate_grid(spark, sf001).collect()
+    flowers = tr.flower_rows(spark.read.parquet(f"{sf001}/flower_specimens.parquet"), models.MEASURES)
+    labelled = tr.fit_label_indexer(flowers, "classn").transform(models._with_fold(flowers)).cache()
+    reg = tr.LOGISTIC_REG_GRID[-1]
+    scores = []
+    for k in range(3):
+        fitted = Pipeline(stages=[*tr.feature_stages(models.MEASURES), tr.elastic_net_logistic(reg)]).fit(
+            labelled.where(F.col("fold") != k))
+        scores.append(tr.weighted_f1_evaluator().evaluate(fitted.transform(labelled.where(F.col("fold") == k))))
+    labelled.unpersist()
+    got = next(r.avg_weighted_f1 for r in rows if r.reg_param == reg)
+    assert got == pytest.approx(sum(scores) / 3, abs=1e-9)
