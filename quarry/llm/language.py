@@ -77,11 +77,12 @@ class LanguageModel:
         codes, offsets, pieces = number_texts((t or "").lower().split() for t in texts)
         found = [_LETTERS.findall(p) for p in pieces]
         words = self.word_scores([w for own in found for w in own]) if self.languages else np.zeros((sum(map(len, found)), 0))
-        ends = np.concatenate([[0], np.cumsum([len(own) for own in found], dtype=np.int64)])
-        counts = segment_sums(np.diff(ends)[codes], offsets)
-        totals = segment_sums(segment_sums(words, ends)[codes], offsets)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        scores = segment_sums(words, np.concatenate([[0], np.cumsum(sizes)]))
         out = []
-        for count, total in zip(counts, totals):
+        for start, stop in zip(offsets, offsets[1:]):
+            own = codes[start:stop]
+            count, total = sizes[own].sum(), scores[own].sum(0)
             if not count or not self.languages:
                 out.append(("und", 0.0))
                 continue
