@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinities, any case, with an optional sign.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # A whole number: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_blanks(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.tables import filtered_group_count
 from quarry.plans import features as feat
 from quarry.plans import metrics
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, rename_positional
 
 # Rows of one class with wide sepals and short petals, counted per class.
 FLOWER_FILTERED_COUNT_SQL = """
@@ -174,3 +174,17 @@ def flower_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
         F.stddev_samp("petal_length").alias("sd_petal_length"),
         F.stddev_samp("petal_width").alias("sd_petal_width"))
+
+
+#: Column names of the warehouse query, in table order.
+WAREHOUSE_NAMES = ["specimen_id", "sepal_length_in_cm", "sepal_width_in_cm", "petal_length_in_cm", "petal_width_in_cm", "class"]
+FLOWER_TABLE_RENAME_SQL = """
+SELECT specimen_id, sepal_length AS sepal_length_in_cm, sepal_width AS sepal_width_in_cm,
+       petal_length AS petal_length_in_cm, petal_width AS petal_width_in_cm, classn AS class
+FROM flower_specimens
+"""
+
+
+def flower_table_rename(spark: SparkSession, tables_dir: str, names: list[str] = WAREHOUSE_NAMES) -> DataFrame:
+    """The flower table with the column names of the warehouse query, given by position."""
+    return rename_positional(read_table(spark, tables_dir, "flower_specimens"), names)

@@ -157,18 +157,17 @@ def flower_model_training(spark: SparkSession, tables_dir: str, model_path: str
     return feat.label_index_table(rows, "classn").withColumnRenamed("frequency", "n_rows")
 
 
-def model_save_load(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def model_save_load(spark: SparkSession, tables_dir: str, model_path: str | None = None, overwrite: bool = False) -> DataFrame:
     """Score with the fitted flower model, save it, load it back and score again; both predictions per row."""
     flowers = _flowers(spark, tables_dir)
     rows = tr.flower_rows(flowers, MEASURES)
     model = fit_flower_model(rows)
     path = model_path or new_work_path(spark, "flower-model")
-    _save(model, path, overwrite=False)
+    _save(model, path, overwrite)
     loaded = PipelineModel.load(path)
     scoring = feat.complete_rows(flowers, MEASURES, allow_nan=False)
-    before = model.transform(scoring).select("specimen_id", F.col("predicted_class").alias("prediction_before"))
-    after = loaded.transform(scoring).select("specimen_id", F.col("predicted_class").alias("prediction_after"))
-    return before.join(after, "specimen_id")
+    before = model.transform(scoring).select("specimen_id", *MEASURES, F.col("predicted_class").alias("prediction_before"))
+    return loaded.transform(before).select("specimen_id", "prediction_before", F.col("predicted_class").alias("prediction_after"))
 
 
 # ----------------------------------------------------------------------------- ticket location model

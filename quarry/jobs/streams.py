@@ -19,9 +19,9 @@ from quarry.operators.sessions import sessionize
 from quarry.session import new_work_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
-from quarry.sources.topics import stream_table
+from quarry.sources.topics import path_exists, stream_table
 from quarry.streaming import flows
-from quarry.streaming.sinks import drain_and_stop, read_appended, read_latest_batch, read_latest_per_key, run_to_end
+from quarry.streaming.sinks import drain_and_stop, read_appended, read_latest_batch, read_latest_per_key, run_to_end, run_until
 
 FLOWER_SCHEMA = StructType([StructField("record_offset", LongType())]
                            + [StructField(m, DoubleType()) for m in FLOWER_MEASURES]
@@ -105,6 +105,27 @@ def topic_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def topic_drain_deadline(spark: SparkSession, tables_dir: str, seconds: float = 10.0) -> DataFrame:
+    """Land the topic until a deadline, then the rest in a second run; records per topic that each run landed.
+
+    A batch under way at the deadline lands wholly or not at all, and nothing
+    keeps running.  The topic was drained in time when ``landed_later`` is 0.
+    """
+    out, ck = _work(spark, "topic-deadline")
+    records = _topic(spark, tables_dir)
+    drained = run_until(flows.ingest_topic(records, out, ck), seconds)
+    landed_schema = records.select("topic").schema
+    landed = spark.read.schema(landed_schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], landed_schema)
+    in_time = landed.groupBy("topic").agg(F.count("*").alias("landed_in_time"))
+    write_table(in_time, f"{out}_in_time")
+    if not drained:
+        run_to_end(flows.ingest_topic(_topic(spark, tables_dir), out, ck))
+    landed = spark.read.parquet(out).groupBy("topic").agg(F.count("*").alias("records"))
+    in_time = F.coalesce("landed_in_time", F.lit(0).cast("bigint"))
+    return landed.join(spark.read.parquet(f"{out}_in_time"), "topic", "left").select(
+        "topic", "records", in_time.alias("landed_in_time"), (F.col("records") - in_time).alias("landed_later"))
+
+
 def stream_drain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume everything present in the topic, stop by itself, and report records per topic."""
     out, ck = _work(spark, "topic-drain")

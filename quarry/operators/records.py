@@ -84,13 +84,13 @@ def rejected_flowers(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("record_offset", "record_value", "reason")
 
 
-# A ``spam`` member whose value is a JSON string (from_json alone would turn a number into text).
-SPAM_IS_STRING = r'"spam"\s*:\s*"'
-
-
 def ticket_line(value: Column) -> Column:
-    """The ``spam`` line of a ticket record, or NULL unless the value is a JSON object with a string ``spam``."""
-    return F.when(value.rlike(SPAM_IS_STRING), F.from_json(value, "message STRING, spam STRING")["spam"])
+    """The ``spam`` line of a ticket record, or NULL unless the value is one JSON object with a string ``spam``."""
+    # Inside brackets, text after the object is either an error or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
+    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$[0].spam", "variant")) == "STRING"
+    return F.when(alone & is_text, F.try_variant_get(parsed, "$[0].spam", "string"))
 
 
 def ticket_fields(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ship_package
+from quarry.session import new_work_path, ship_package
 
 FRAGMENT_SCHEMA = "key string, first_us bigint, last_us bigint, records bigint, part int, edge boolean"
 
@@ -90,7 +90,10 @@ def sessionize(df: DataFrame, key: Column, ts: Column, gap_seconds: int, partiti
     rows = df.select(key.cast("string").alias("key"), F.unix_micros(ts).alias("t"))
     ranged = rows.repartitionByRange(n, "key", "t").sortWithinPartitions("key", "t") \
         .withColumn("part", F.spark_partition_id())
-    fragments = ranged.mapInPandas(_fragments(gap_us), FRAGMENT_SCHEMA)
+    # Written once: cut again, the ranges could differ, and edges and interiors would not fit.
+    path = new_work_path(spark, "session-fragments")
+    ranged.mapInPandas(_fragments(gap_us), FRAGMENT_SCHEMA).write.parquet(path)
+    fragments = spark.read.parquet(path)
     interior = fragments.where(~F.col("edge")).select("key", "first_us", "last_us", "records")
     edges = fragments.where(F.col("edge"))
     order = Window.partitionBy("key").orderBy("first_us", "part")

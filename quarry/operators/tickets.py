@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 STREET_CODES = ["street_code1", "street_code2", "street_code3"]
 # Issue dates are written month/day/year with two-digit month and day.
-ISSUE_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISSUE_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 ISSUE_DATE_FORMAT = "MM/dd/yyyy"
 
 
@@ -69,7 +69,7 @@ def summons_conflicts(tickets: DataFrame) -> DataFrame:
 
 
 # Violation times are written HHMM with A or P: hour 01-12, minute 00-59.
-VIOLATION_TIME_SHAPE = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]$"
+VIOLATION_TIME_SHAPE = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]\z"
 
 
 def violation_hour(violation_time: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
+from quarry.sources.topics import ANY_AGE
 
 
 def read_objects(spark: SparkSession, tables_dir: str | None, table: str = "bucket_objects") -> DataFrame:
@@ -66,14 +67,14 @@ def read_text_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_object_files(spark: SparkSession, path: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing under ``path`` as a stream of object rows (path, content, size, time).
+                        max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
+    """Files landing under ``path`` as a stream of object rows (path, content, size, time), however old they are.
 
     Spark's ``binaryFile`` stream skips zero-byte files; use the batch
     ``read_object_files`` (which lists them) to count those.
     """
     reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary")
+        "path string, modificationTime timestamp, length bigint, content binary").option("maxFileAge", max_file_age)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

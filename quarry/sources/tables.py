@@ -27,4 +27,6 @@ def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
     """Rename every column by position, as a warehouse table with other names is read."""
     if len(names) != len(df.columns):
         raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"names must differ in more than case: {names}")
     return df.toDF(*names)

@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 from quarry.sources.tables import read_table, table_path
 
 
+#: No file is too old for a stream; Spark's own limit is a week.
+ANY_AGE = "36500d"
+
+
 def path_is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a directory, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -38,9 +42,13 @@ def read_topic(spark: SparkSession, tables_dir: str | None, table: str = "topic_
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None,
-                  glob: str | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+                  glob: str | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream with a declared schema.
+
+    Files older than ``max_file_age`` next to the newest one seen are skipped; by
+    default none are, so late copies of old files are read after a restart too.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
@@ -64,6 +72,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: str, starting:
     event_header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit("event_time"))
     return raw.select(
         F.col("offset").alias("record_offset"), "topic", F.col("partition").alias("partition_id"),
-        F.col("key").cast("string").alias("message_id"), F.col("key").cast("string").alias("record_key"),
+        F.coalesce(F.col("key").cast("string"), F.concat_ws("-", "topic", "partition", "offset")).alias("message_id"), F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"), F.col("timestamp").alias("publish_time"),
         F.get(event_header, 0)["value"].cast("string").cast("timestamp").alias("event_time"))

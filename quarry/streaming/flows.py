@@ -151,7 +151,7 @@ def score_tickets(records: DataFrame, model: PipelineModel, output_path: str, ch
 
 def accuracy_figures(scored: DataFrame) -> DataFrame:
     """completed (records with a whole-number location), correct, and their ratio."""
-    location = parse_whole(F.col("record_location"), "int")
+    location = parse_whole(F.col("record_location"), "bigint")
     return scored.agg(
         F.count(location).alias("completed"),
         F.count_if(location == F.col("predicted_location")).alias("correct"),

@@ -58,9 +58,19 @@ class BatchFolders:
                 .option("checkpointLocation", checkpoint_path).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def run_to_end(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
+def run_until(query: StreamingQuery, seconds: float) -> bool:
+    """Let a query run for at most ``seconds``, then stop it; True when it had consumed everything by then."""
+    drained = query.awaitTermination(seconds)
+    if not drained:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+    return drained
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query that stops by itself (availableNow); raise its failure if it had one."""
-    query.awaitTermination(timeout)
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
     return query
