@@ -116,3 +116,32 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets, 0 for empty segments."""
     sums = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+class WordIds:
+    """Token ids of numbered words, encoded once and kept from block to block.
+
+    ``encode`` gives the ids of a list of words in a row, where each word's ids start,
+    and how many there are.  Beyond ``limit`` words the store starts anew.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int = 700_000) -> None:
+        self._encode, self._limit = encode, limit
+        self._empty()
+
+    def _empty(self) -> None:
+        self._numbers, self._ids = WordNumbers(), np.empty(0, "<u4")
+        self._starts, self._lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def of(self, texts: Iterable[list[str]]) -> Iterator[np.ndarray]:
+        """The ids of each text, given as its words."""
+        if len(self._numbers) > self._limit:
+            self._empty()
+        known = len(self._numbers)
+        coded = [self._numbers.of(words) for words in texts]
+        ids, starts, lengths = self._encode(self._numbers.words(known))
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, ids])
+        for codes in coded:
+            yield self._ids[gather(self._starts, self._lengths, codes)]

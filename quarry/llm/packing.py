@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.blocks import WordNumbers, gather, map_arrow, text_blocks
+from quarry.llm.blocks import WordIds, map_arrow, text_blocks
 from quarry.llm.pair_index_bpe import PairIndexEncoder
 from quarry.session import new_work_path
 
@@ -37,16 +37,19 @@ class SpacedTextEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._encoder = PairIndexEncoder(tokenizer_json)
+        self._store = WordIds(self._encode_distinct)
 
     def _encode_in_library(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(self._library.encode(t, add_special_tokens=False).ids, "<u4") for t in texts]
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for an empty text or NULL."""
-        numbers = WordNumbers()
         whole = [bool(t) and (any(s in t for s in self._encoder.added) or bool(_SEPARATORS.search(t))) for t in texts]
-        coded = [None if w else numbers.of((t or "").split()) for t, w in zip(texts, whole)]
-        words = numbers.words()
+        found = self._store.of([] if w else (t or "").split() for t, w in zip(texts, whole))
+        for text, as_one, ids in zip(texts, whole, found):
+            yield self._encode_in_library([text])[0] if as_one else ids
+
+    def _encode_distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         foreign = [k for k, w in enumerate(words) if not w.isascii() and max(w) >= "ɐ"]
         others = set(foreign)
         ids, starts, lengths = self._encoder.encode_pieces(
@@ -56,8 +59,7 @@ class SpacedTextEncoder:
             lengths[foreign] = [len(x) for x in extra]
             starts[foreign] = len(ids) + np.cumsum(lengths[foreign]) - lengths[foreign]
             ids = np.concatenate([ids, *extra])
-        for text, codes in zip(texts, coded):
-            yield self._encode_in_library([text])[0] if codes is None else ids[gather(starts, lengths, codes)]
+        return ids, starts, lengths
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str = "doc_id",

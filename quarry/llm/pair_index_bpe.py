@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.blocks import WordNumbers, gather, map_arrow, text_blocks
+from quarry.llm.blocks import WordIds, WordNumbers, gather, map_arrow, text_blocks
 
 #: Contractions, then runs of letters, digits or other signs with at most one space before, then white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -64,6 +64,7 @@ class PairIndexEncoder:
         self._by_left = self._partners(self.left, self.right, size)
         self._by_right = self._partners(self.right, self.left, size)
         self._words = regex.compile(WORD_PATTERN)
+        self._store = WordIds(self._encode_distinct)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
 
     @staticmethod
@@ -179,12 +180,10 @@ class PairIndexEncoder:
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for an empty text or NULL."""
-        pieces = WordNumbers()
-        coded = [pieces.of(self._pieces(text)) if text else np.empty(0, np.int64) for text in texts]
-        ids, starts, lengths = self.encode_pieces(
-            [[piece] if piece in self.added else self._words.findall(piece) for piece in pieces.words()])
-        for codes in coded:
-            yield ids[gather(starts, lengths, codes)]
+        return self._store.of(self._pieces(text) if text else [] for text in texts)
+
+    def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.encode_pieces([[piece] if piece in self.added else self._words.findall(piece) for piece in pieces])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement signs."""
