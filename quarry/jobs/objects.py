@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import objects as ops
 from quarry.session import new_work_path
 from quarry.sources.objects import read_objects
-from quarry.sources.sinks import read_split, write_split, write_text_lines
+from quarry.sources.sinks import read_split, write_split, write_table, write_text_lines
 from quarry.sources.tables import read_table
 
 # LF bytes of a blob, counted over its hex digits taken two at a time.
@@ -63,6 +63,16 @@ SELECT delivery_id, message_id, try(decode(data)) AS object_name, try(decode(dat
 FROM object_notifications
 """
 
+UPLOAD_NOTICE_AUDIT_SQL = """
+WITH named AS (
+  SELECT try(decode(data)) AS object_name, count(DISTINCT message_id) AS notices, count(*) AS deliveries,
+         min(publish_time) AS first_notice_at
+  FROM object_notifications WHERE try(decode(data)) IS NOT NULL GROUP BY 1)
+SELECT coalesce(o.object_path, n.object_name) AS object_name, o.object_path IS NOT NULL AS stored,
+       coalesce(notices, 0) AS notices, coalesce(deliveries, 0) AS deliveries, uploaded_at, first_notice_at
+FROM bucket_objects o FULL JOIN named n ON o.object_path = n.object_name
+"""
+
 
 def scan_whole_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each object whole: decoded text (NULL if not UTF-8), byte size and validity."""
@@ -112,6 +122,18 @@ def line_count_job(spark: SparkSession, tables_dir: str, output_path: str | None
     return spark.read.option("lineSep", "\n").text(output_path).select(F.col("value").cast("bigint").alias("line_count"))
 
 
+def upload_notice_audit(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Stored objects and upload notices side by side: never announced, naming nothing stored, delivered again.
+
+    The number of deliveries whose payload is not UTF-8, and so names nothing, is
+    written to ``report_path``.
+    """
+    notices = ops.decode_names(read_table(spark, tables_dir, "object_notifications"))
+    invalid = notices.agg(F.count_if(~F.col("valid")).alias("invalid_deliveries"))
+    write_table(invalid, report_path or new_work_path(spark, "notice-audit"))
+    return ops.audit_notices(read_objects(spark, tables_dir), notices)
+
+
 def transcode_notification_names(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Decode each notice's payload to the object name it carries; invalid bytes go to quarantine.
 

@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from quarry.functions.text import lf_count
 from quarry.jobs import models
-from quarry.operators.records import FLOWER_MEASURES, parse_ticket_records
+from quarry.operators.records import FLOWER_MEASURES
 from quarry.operators.sessions import sessionize
 from quarry.session import new_work_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import path_exists, stream_table
 from quarry.streaming import flows
-from quarry.streaming.sinks import drain_and_stop, read_appended, read_latest_batch, read_latest_per_key, run_to_end, run_until
+from quarry.streaming.sinks import (
+    read_appended, read_latest_batch, read_latest_per_key, run_to_end, run_until, start_append, stop_after_batch,
+)
 
 FLOWER_SCHEMA = StructType([StructField("record_offset", LongType())]
                            + [StructField(m, DoubleType()) for m in FLOWER_MEASURES]
@@ -68,18 +71,19 @@ SELECT n.message_id, n.object_name, o.object_path IS NOT NULL AS found, o.newlin
 FROM n LEFT JOIN o ON n.object_name = o.object_path
 """
 
-STREAM_SESSION_COUNTS_SQL = """
+_SESSIONS_SQL = """
 WITH t AS (
-  SELECT string_split(record_value ->> '$.spam', ',')[2] AS plate_id, event_time
+  SELECT string_split(record_value ->> '$.spam', ',')[2] AS plate_id, event_time, publish_time
   FROM topic_records
   WHERE topic = 'ticket-records' AND json_valid(record_value) AND json_type(record_value, '$.spam') = 'VARCHAR'
     AND event_time IS NOT NULL),
+p AS (SELECT * FROM t WHERE plate_id IS NOT NULL AND plate_id <> '' AND {counted}),
 g AS (
   SELECT plate_id, event_time,
          CASE WHEN lag(event_time) OVER (PARTITION BY plate_id ORDER BY event_time) IS NULL
                 OR event_time - lag(event_time) OVER (PARTITION BY plate_id ORDER BY event_time) > INTERVAL 30 MINUTE
               THEN 1 ELSE 0 END AS starts
-  FROM t WHERE plate_id IS NOT NULL AND plate_id <> ''),
+  FROM p),
 s AS (SELECT plate_id, event_time, sum(starts) OVER (PARTITION BY plate_id ORDER BY event_time
                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
       FROM g)
@@ -87,6 +91,22 @@ SELECT plate_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30
        count(*) AS records
 FROM s GROUP BY plate_id, session
 """
+STREAM_SESSION_COUNTS_SQL = _SESSIONS_SQL.format(counted="true")
+CLOSED_PLATE_SESSIONS_SQL = _SESSIONS_SQL.format(
+    counted="event_time > publish_time - INTERVAL 6 HOUR AND event_time <= publish_time") + """
+HAVING max(event_time) + INTERVAL 30 MINUTE <= (SELECT max(event_time) FROM p) - INTERVAL 6 HOUR
+"""
+
+OBJECT_COUNT_TABLE_SQL = """
+WITH lf AS (
+  SELECT object_path, content, changed_at AS since, change_id FROM object_changes
+  UNION ALL SELECT object_path, content, uploaded_at, NULL FROM bucket_objects),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY object_path ORDER BY change_id IS NULL, since DESC, change_id DESC) AS n FROM lf)
+SELECT object_path, CAST(len(list_filter(regexp_extract_all(hex(content), '..'), lambda b: b = '0A')) AS BIGINT) AS newline_count,
+       since AS content_since
+FROM ranked WHERE n = 1 AND content IS NOT NULL
+"""
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -151,29 +171,53 @@ def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of ticket records per plate by event time, closed after 30 quiet minutes."""
     out, ck = _work(spark, "plate-sessions")
     run_to_end(flows.plate_sessions(_topic(spark, tables_dir), out, ck))
-    return read_latest_batch(spark, f"{out}/sessions", flows.SESSION_SCHEMA)
+    return flows.read_plate_sessions(spark, out)
+
+
+def plate_sessions_bounded_lateness(spark: SparkSession, tables_dir: str, hours: int = 6) -> DataFrame:
+    """Sessions of ticket records per plate, each appended once when no record that counts can still reach it.
+
+    A record counts if it was published less than ``hours`` after its event and not
+    before it.  The others are written beside the sessions as ``late``.
+    """
+    out, ck = _work(spark, "closed-sessions")
+    age = F.col("publish_time") - F.col("event_time")
+    counts = (age >= F.expr("INTERVAL 0 HOUR")) & (age < F.expr(f"INTERVAL {hours} HOUR"))
+    records = _topic(spark, tables_dir)
+    late = start_append(flows.plate_times(records).where(~F.coalesce(counts, F.lit(False))), f"{out}/late", f"{ck}/late")
+    run_to_end(flows.closed_plate_sessions(records.where(counts), f"{out}/sessions", f"{ck}/sessions", lateness=f"{hours} hours"))
+    run_to_end(late)
+    return read_appended(spark, f"{out}/sessions", flows.SESSION_SCHEMA)
 
 
 def stream_watermarked_counts(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
     """Hourly counts emitted once a watermark passes each window's end; late rows for closed windows dropped.
 
-    The number of dropped rows is written beside the output as ``report``.
+    Beside the output, ``report`` holds each closed window's records and how many of them came too late.
     """
     out, ck = _work(spark, "watermarked-counts")
-    query = run_to_end(flows.watermarked_counts(_topic(spark, tables_dir), out, ck, delay=delay))
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            dropped += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    write_table(spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint"), f"{out}_report")
-    return read_appended(spark, out, flows.WINDOW_SCHEMA)
+    run_to_end(flows.watermarked_counts(_topic(spark, tables_dir), out, ck, delay=delay))
+    counted = read_appended(spark, out, flows.WINDOW_SCHEMA)
+    write_table(late_records(read_table(spark, tables_dir, "topic_records"), counted, delay), f"{out}_report")
+    return counted
+
+
+def late_records(records: DataFrame, counted: DataFrame, delay: str, size: str = "1 hour") -> DataFrame:
+    """Per window that the watermark has closed: all ``arrived`` records and the ``late`` ones not in ``counted``."""
+    arrived = records.where(F.col("event_time").isNotNull()).groupBy(F.window("event_time", size)).agg(
+        F.count("*").alias("arrived"), F.max("event_time").alias("last"))
+    latest = arrived.agg((F.max("last") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    closed = arrived.join(F.broadcast(latest), F.col("window.end") <= F.col("watermark"))  # one row
+    return closed.select(F.col("window.start").alias("window_start"), "arrived").join(
+        counted.select("window_start", "records"), "window_start", "left").select(
+        "window_start", "arrived", (F.col("arrived") - F.coalesce("records", F.lit(0))).alias("late"))
 
 
 def micro_batch_flower_parse(spark: SparkSession, tables_dir: str, interval: str = "50 seconds") -> DataFrame:
     """Parse flower records batch by batch on a fixed trigger, writing each batch by its id."""
     out, ck = _work(spark, "flower-batches")
-    query = flows.parse_flowers_in_batches(_topic(spark, tables_dir), out, ck, {"processingTime": interval})
-    drain_and_stop(query)
+    stop_after_batch(flows.parse_flowers_in_batches(_topic(spark, tables_dir), out, ck, {"processingTime": interval}))
+    run_to_end(flows.parse_flowers_in_batches(_topic(spark, tables_dir), out, ck))  # what one batch could not hold
     return read_appended(spark, f"{out}/accepted", FLOWER_SCHEMA)
 
 
@@ -225,22 +269,44 @@ def upload_notification_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def notified_line_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume upload notices once per message id and emit the LF count of the object each names."""
+    """Consume upload notices once per message id and emit the LF count of the object each names.
+
+    Each batch of notices first counts the objects stored since the last one, so
+    every object's content is read once.
+    """
     out, ck = _work(spark, "notified-counts")
+
+    def up_to_date(session: SparkSession) -> DataFrame:
+        objects = stream_table(spark, tables_dir, "bucket_objects").select(
+            "object_path", "content", F.col("uploaded_at").alias("changed_at"), F.lit(0).cast("long").alias("change_id"))
+        run_to_end(flows.maintain_object_counts(objects, f"{out}/objects", f"{ck}/objects"))
+        return flows.read_object_counts(session, f"{out}/objects")
+
     notices = stream_table(spark, tables_dir, "object_notifications")
-    objects = spark.read.parquet(f"{tables_dir.rstrip('/')}/bucket_objects.parquet")
-    run_to_end(flows.notified_line_counts(notices, objects, out, ck))
+    run_to_end(flows.notified_line_counts(notices, up_to_date, out, f"{ck}/notices"))
     return read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
 
 
+def object_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The LF count of every stored object after all changes, kept by a stream over the changes.
+
+    The starting state is counted once; after that only changed objects are read.
+    """
+    out, ck = _work(spark, "object-counts")
+    start = read_table(spark, tables_dir, "bucket_objects").select(
+        "object_path", lf_count(F.col("content")).alias("newline_count"), F.col("uploaded_at").alias("content_since"))
+    write_table(start, f"{out}/start")
+    run_to_end(flows.maintain_object_counts(stream_table(spark, tables_dir, "object_changes"), f"{out}/changes", ck))
+    changed = flows.read_object_counts(spark, f"{out}/changes")
+    unchanged = spark.read.parquet(f"{out}/start").join(changed, "object_path", "left_anti")
+    return unchanged.unionByName(changed.where(F.col("newline_count").isNotNull()))
+
+
 def ticket_plate_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of ticket records per plate over the whole topic, in batch, with hot plates split across tasks.
 
-    The batch twin of ``stream_session_counts``: same rows, but a plate
-    holding a large share of records is cut by time across partitions
-    instead of landing in one task.
+    The batch twin of ``stream_session_counts``, with the same rows.
     """
-    fields = parse_ticket_records(read_table(spark, tables_dir, "topic_records")).where(F.col("line").isNotNull())
-    timed = fields.where((F.col("plate_id") != F.lit("")) & F.col("event_time").isNotNull())
+    timed = flows.plate_times(read_table(spark, tables_dir, "topic_records"))
     sessions = sessionize(timed, F.col("plate_id"), F.col("event_time"), gap_seconds)
     return sessions.withColumnRenamed("key", "plate_id")

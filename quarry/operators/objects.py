@@ -134,3 +134,14 @@ def decode_names(notices: DataFrame, data_col: str = "data") -> DataFrame:
         "object_name": utf8_or_null(F.col(data_col)),
         "valid": is_utf8(F.col(data_col)),
     })
+
+
+def audit_notices(objects: DataFrame, notices: DataFrame) -> DataFrame:
+    """One row per name that is stored or named by a decoded notice, with its notices and deliveries."""
+    named = notices.where("valid").groupBy("object_name", "message_id").agg(
+        F.count("*").alias("deliveries"), F.min("publish_time").alias("first")).groupBy("object_name").agg(
+        F.count("message_id").alias("notices"), F.sum("deliveries").alias("deliveries"), F.min("first").alias("first_notice_at"))
+    stored = objects.select(F.col("object_path").alias("object_name"), F.lit(True).alias("stored"), "uploaded_at")
+    return stored.join(named, "object_name", "full").select(
+        "object_name", F.coalesce("stored", F.lit(False)).alias("stored"),
+        *(F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("notices", "deliveries")), "uploaded_at", "first_notice_at")

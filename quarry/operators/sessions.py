@@ -1,111 +1,46 @@
-"""Gap-based sessions per key in batch, safe for hot keys.
-
-Grouping by key would put all of a hot key's rows (a fleet plate may hold a
-large share of all tickets) in one task.  Instead:
-
-1. Range-partition on (key, time).  The partitioner samples the composite
-   value, so a hot key's rows are cut by time across many partitions, and
-   partition ``i`` holds only rows that sort before partition ``i + 1``.
-2. In each partition, one pass over the sorted rows (``mapInPandas``, NumPy
-   on each Arrow batch) cuts them into session fragments.
-3. Fragments inside a partition are final.  Only a partition's first and last
-   fragments can continue in a neighbour, so at most two per partition are
-   merged in a second, small step with a window over those edges.
-
-The result equals sessionizing each key's rows in time order, without any
-task seeing more than one partition of the data.
+"""Gap-based sessions per key, safe for hot keys.
+
+Time is cut into slices as long as the gap.  Rows of one key in one slice are
+always less than a gap apart, so they share a session and are first reduced to
+one row: their first time, last time and count.  That aggregate is partial
+before its shuffle and spreads a hot key over its slices.  What is left per key
+is at most one row per slice of the time covered, however many rows the key
+has, and neighbouring slices are then joined into sessions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import new_work_path, ship_package
-
-FRAGMENT_SCHEMA = "key string, first_us bigint, last_us bigint, records bigint, part int, edge boolean"
-
-
-def _fragments(gap_us: int):
-    """Per-partition pass: rows sorted by (key, time) in, session fragments out."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None          # the open fragment: [key, first, last, records]
-        emitted_first = False
-        part = None
-        out_rows: list[tuple] = []
 
-        def close(fragment, is_last):
-            nonlocal emitted_first
-            out_rows.append((fragment[0], fragment[1], fragment[2], fragment[3], part,
-                             (not emitted_first) or is_last))
-            emitted_first = True
+def active_slices(df: DataFrame, key: Column, ts: Column, gap_seconds: int) -> DataFrame:
+    """Per ``key`` and ``slice`` of time with rows: ``first_us``, ``last_us`` and ``records``; also on a stream."""
+    time = F.unix_micros(ts)
+    rows = df.select(key.cast("string").alias("key"), time.alias("t"),
+                     (time - F.pmod(time, F.lit(gap_seconds * 1_000_000))).alias("slice"))
+    return rows.groupBy("key", "slice").agg(
+        F.min("t").alias("first_us"), F.max("t").alias("last_us"), F.count(F.lit(1)).alias("records"))
 
-        for batch in batches:
-            if batch.empty:
-                continue
-            part = int(batch["part"].iloc[0])
-            keys = batch["key"].to_numpy(dtype=object)
-            times = batch["t"].to_numpy(dtype=np.int64)
-            starts = np.ones(len(batch), dtype=bool)
-            starts[1:] = (keys[1:] != keys[:-1]) | (times[1:] - times[:-1] > gap_us)
-            if carry is not None and keys[0] == carry[0] and times[0] - carry[2] <= gap_us:
-                starts[0] = False
-            bounds = np.flatnonzero(starts)
-            ends = np.append(bounds[1:], len(batch)) - 1
-            if not starts[0]:
-                # rows before the batch's first new start continue the open fragment
-                lead = bounds[0] if len(bounds) else len(batch)
-                carry[2] = int(times[lead - 1])
-                carry[3] += int(lead)
-            for b, e in zip(bounds, ends):
-                if carry is not None:
-                    close(carry, False)
-                carry = [keys[b], int(times[b]), int(times[e]), int(e - b + 1)]
-            if out_rows:
-                yield pd.DataFrame(out_rows, columns=["key", "first_us", "last_us", "records", "part", "edge"])
-                out_rows.clear()
-        if carry is not None:
-            close(carry, True)
-            yield pd.DataFrame(out_rows, columns=["key", "first_us", "last_us", "records", "part", "edge"])
 
-    return run
+def join_slices(slices: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions from the slices that ``active_slices`` gives for the same gap."""
+    gap = F.lit(gap_seconds * 1_000_000)
+    order = Window.partitionBy("key").orderBy("slice")
+    before = F.lag("last_us").over(order)
+    starts = slices.withColumn("starts", (before.isNull() | (F.col("first_us") - before > gap)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("starts").over(order))
+    return numbered.groupBy("key", "session").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us") + gap).alias("session_end"),
+        F.sum("records").alias("records")).drop("session")
 
 
-def sessionize(df: DataFrame, key: Column, ts: Column, gap_seconds: int, partitions: int | None = None) -> DataFrame:
+def sessionize(df: DataFrame, key: Column, ts: Column, gap_seconds: int) -> DataFrame:
     """Sessions of rows per key: a row more than ``gap_seconds`` after its key's previous row starts a new one.
 
     Rows exactly ``gap_seconds`` apart share a session.  Output: ``key``,
     ``session_start`` (first time), ``session_end`` (last time plus the gap)
     and ``records``.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap_us = gap_seconds * 1_000_000
-    rows = df.select(key.cast("string").alias("key"), F.unix_micros(ts).alias("t"))
-    ranged = rows.repartitionByRange(n, "key", "t").sortWithinPartitions("key", "t") \
-        .withColumn("part", F.spark_partition_id())
-    # Written once: cut again, the ranges could differ, and edges and interiors would not fit.
-    path = new_work_path(spark, "session-fragments")
-    ranged.mapInPandas(_fragments(gap_us), FRAGMENT_SCHEMA).write.parquet(path)
-    fragments = spark.read.parquet(path)
-    interior = fragments.where(~F.col("edge")).select("key", "first_us", "last_us", "records")
-    edges = fragments.where(F.col("edge"))
-    order = Window.partitionBy("key").orderBy("first_us", "part")
-    starts = F.when(F.lag("last_us").over(order).isNull()
-                    | (F.col("first_us") - F.lag("last_us").over(order) > F.lit(gap_us)), 1).otherwise(0)
-    numbered = edges.withColumn("_new", starts).withColumn(
-        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = numbered.groupBy("key", "_session").agg(
-        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("records").alias("records"))
-    sessions = interior.unionByName(merged.drop("_session"))
-    return sessions.select(
-        "key",
-        F.timestamp_micros("first_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"),
-        F.col("records").cast("bigint").alias("records"))
+    return join_slices(active_slices(df, key, ts, gap_seconds), gap_seconds)

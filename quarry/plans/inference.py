@@ -2,8 +2,8 @@
 
 ``batch_classifier`` turns a model factory into a column function.  The
 factory runs once per task (not per row or batch); rows reach it as Arrow
-batches and are scored ``batch_size`` at a time, so the model sees fixed-size
-NumPy blocks and each row's prediction is independent of its neighbours.
+batches and are scored ``batch_size`` at a time, carried over from one Arrow
+batch to the next, so only a task's last NumPy block may be smaller.
 The model is any callable mapping an (n, features) array to (n, classes)
 scores.
 """
@@ -28,14 +28,22 @@ def batch_classifier(model_factory: Callable[[], Scorer], batch_size: int = 64,
     @pandas_udf(StructType([StructField("class", LongType())]))
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = model_factory()
+
+        def score(rows: list) -> pd.DataFrame:
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in rows])
+            if preprocess is not None:
+                x = preprocess(x)
+            return pd.DataFrame({"class": np.argmax(model(x), axis=1).astype(np.int64)})
+
+        held: list = []
         for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                chunk = batch.iloc[start:start + batch_size]
-                x = np.stack([np.asarray(v, dtype=np.float64) for v in chunk])
-                if preprocess is not None:
-                    x = preprocess(x)
-                scores = model(x)
-                yield pd.DataFrame({"class": np.argmax(scores, axis=1).astype(np.int64)})
+            held.extend(batch)
+            full = len(held) - len(held) % batch_size
+            for start in range(0, full, batch_size):
+                yield score(held[start:start + batch_size])
+            del held[:full]
+        if held:
+            yield score(held)
 
     return predict
 

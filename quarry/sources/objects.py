@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
-from quarry.sources.topics import ANY_AGE
+from quarry.sources.topics import ANY_AGE, BATCH_BYTES
 
 
 def read_objects(spark: SparkSession, tables_dir: str | None, table: str = "bucket_objects") -> DataFrame:
@@ -19,8 +19,8 @@ def read_objects(spark: SparkSession, tables_dir: str | None, table: str = "buck
     return read_table(spark, tables_dir, table)
 
 
-def zero_byte_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Empty files under ``path`` as object rows with empty content.
+def zero_byte_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Empty files under ``path`` as object rows with empty content; hidden files and folders are left out.
 
     The ``binaryFile`` and text sources skip zero-byte files, yet an empty
     object has a line count of 0 and must appear.  The listing is file
@@ -32,11 +32,14 @@ def zero_byte_files(spark: SparkSession, path: str, glob: str | None = None) ->
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    files = fs.listFiles(root, True)
+    depth = fs.makeQualified(root).depth()
+    files = fs.listFiles(root, recursive)
     while files.hasNext():
         status = files.next()
         name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith((".", "_")) and (glob is None or fnmatch.fnmatch(name, glob)):
+        below = status.getPath().toUri().getPath().split("/")[depth + 1:]
+        hidden = any(part.startswith((".", "_")) for part in below)
+        if status.getLen() == 0 and not hidden and (glob is None or fnmatch.fnmatch(name, glob)):
             found.append((status.getPath().toString(), status.getModificationTime()))
     rows = spark.createDataFrame(found, "object_path string, millis bigint")
     return rows.select("object_path", F.lit(bytearray()).alias("content"), F.lit(0).cast("bigint").alias("size_bytes"),
@@ -51,7 +54,7 @@ def read_object_files(spark: SparkSession, path: str, glob: str | None = None, r
     files = reader.load(path).select(
         F.col("path").alias("object_path"), "content", F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("uploaded_at"))
-    return files.unionByName(zero_byte_files(spark, path, glob))
+    return files.unionByName(zero_byte_files(spark, path, glob, recursive))
 
 
 def read_text_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +70,8 @@ def read_text_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_object_files(spark: SparkSession, path: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
+                        max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE,
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Files landing under ``path`` as a stream of object rows (path, content, size, time), however old they are.
 
     Spark's ``binaryFile`` stream skips zero-byte files; use the batch
@@ -79,6 +83,8 @@ def stream_object_files(spark: SparkSession, path: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(path).select(
         F.col("path").alias("object_path"), "content", F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("uploaded_at"))

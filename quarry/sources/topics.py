@@ -19,6 +19,8 @@ from quarry.sources.tables import read_table, table_path
 
 #: No file is too old for a stream; Spark's own limit is a week.
 ANY_AGE = "36500d"
+#: Bytes of new files in one micro-batch, so that a long backlog is not taken as one batch.
+BATCH_BYTES = 64 << 30
 
 
 def path_is_directory(spark: SparkSession, path: str) -> bool:
@@ -42,15 +44,19 @@ def read_topic(spark: SparkSession, tables_dir: str | None, table: str = "topic_
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None,
-                  glob: str | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
+                  glob: str | None = None, max_file_age: str = ANY_AGE, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a declared schema.
 
+    A micro-batch takes ``max_files_per_trigger`` files if given, else files of
+    ``max_bytes_per_trigger`` bytes together and at least one.
     Files older than ``max_file_age`` next to the newest one seen are skipped; by
     default none are, so late copies of old files are read after a restart too.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
@@ -72,6 +78,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: str, starting:
     event_header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit("event_time"))
     return raw.select(
         F.col("offset").alias("record_offset"), "topic", F.col("partition").alias("partition_id"),
-        F.coalesce(F.col("key").cast("string"), F.concat_ws("-", "topic", "partition", "offset")).alias("message_id"), F.col("key").cast("string").alias("record_key"),
+        F.coalesce(F.col("key").cast("string"), F.concat_ws("-", "topic", "partition", "offset")).alias("message_id"),
+        F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"), F.col("timestamp").alias("publish_time"),
         F.get(event_header, 0)["value"].cast("string").cast("timestamp").alias("event_time"))

@@ -9,8 +9,10 @@ so stopping and restarting neither loses nor repeats output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
@@ -18,14 +20,18 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from quarry.functions.numbers import parse_double, parse_whole
 from quarry.functions.text import lf_count, utf8_or_null
 from quarry.operators import records as rec
-from quarry.operators.objects import newline_counts
+from quarry.operators.sessions import active_slices, join_slices
 from quarry.operators.topics import records_per_topic
-from quarry.streaming.sinks import BatchFolders, start_append
+from quarry.streaming.sinks import BatchFolders, read_appended, read_latest_per_key, start_append
 
 WINDOW_SCHEMA = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
                             StructField("records", LongType())])
 SESSION_SCHEMA = StructType([StructField("plate_id", StringType()), StructField("session_start", TimestampType()),
                              StructField("session_end", TimestampType()), StructField("records", LongType())])
+SLICE_SCHEMA = StructType([StructField("key", StringType()), *(
+    StructField(name, LongType()) for name in ("slice", "first_us", "last_us", "records"))])
+COUNT_SCHEMA = StructType([StructField("object_path", StringType()), StructField("newline_count", LongType()),
+                           StructField("content_since", TimestampType()), StructField("change_id", LongType())])
 
 
 # ----------------------------------------------------------------------------- landing and counting
@@ -62,33 +68,47 @@ def windowed_counts(records: DataFrame, output_path: str, checkpoint_path: str,
 
 def watermarked_counts(records: DataFrame, output_path: str, checkpoint_path: str, size: str = "1 hour",
                        delay: str = "10 minutes", trigger=None) -> StreamingQuery:
-    """Windows emitted once the watermark passes their end; rows for closed windows are dropped.
-
-    Drops are reported by the query's progress (``numRowsDroppedByWatermark``).
-    """
+    """Windows emitted once the watermark passes their end; rows for closed windows are dropped."""
     timed = records.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     grouped = timed.groupBy(F.window("event_time", size)).count()
     return start_append(_window_rows(grouped), output_path, checkpoint_path, trigger)
 
 
-def plate_sessions(records: DataFrame, output_path: str, checkpoint_path: str, gap: str = "30 minutes",
-                   lateness: str | None = None, trigger=None) -> StreamingQuery:
-    """Sessions of ticket records per plate: a gap longer than ``gap`` starts a new session.
+def plate_times(records: DataFrame) -> DataFrame:
+    """Ticket records with a plate and an event time."""
+    fields = rec.parse_ticket_records(records).where(F.col("line").isNotNull())
+    return fields.where((F.col("plate_id") != F.lit("")) & F.col("event_time").isNotNull())
 
-    Without ``lateness`` every record counts, however late, and the result is
-    kept in complete mode; with it, a watermark closes sessions and the
-    stream runs in append mode with bounded state.
+
+def plate_sessions(records: DataFrame, output_path: str, checkpoint_path: str, gap_seconds: int = 1800,
+                   trigger=None) -> StreamingQuery:
+    """Activity of each plate from which ``read_plate_sessions`` builds its sessions; every record counts, however late.
+
+    The state and each batch's output hold one row per plate and touched slice of
+    time, so a plate with very many records is spread over tasks, and sessions that
+    got no new record are not written again.
     """
-    fields = rec.parse_ticket_records(records).where(F.col("line").isNotNull())
-    timed = fields.where((F.col("plate_id") != F.lit("")) & F.col("event_time").isNotNull())
-    if lateness:
-        timed = timed.withWatermark("event_time", lateness)
+    slices = active_slices(plate_times(records), F.col("plate_id"), F.col("event_time"), gap_seconds)
+    return BatchFolders(output_path, {"slices": lambda b: b}).start(slices, checkpoint_path, "update", trigger)
+
+
+def read_plate_sessions(spark: SparkSession, output_path: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per plate so far: a record more than the gap after the previous one starts a new session."""
+    slices = read_latest_per_key(spark, f"{output_path}/slices", SLICE_SCHEMA, ["key", "slice"])
+    return join_slices(slices, gap_seconds).withColumnRenamed("key", "plate_id")
+
+
+def closed_plate_sessions(records: DataFrame, output_path: str, checkpoint_path: str, gap: str = "30 minutes",
+                          lateness: str = "6 hours", trigger=None) -> StreamingQuery:
+    """Sessions per plate, each appended once when the latest event time is ``lateness`` past its end.
+
+    Closed sessions leave the state; a record that comes later still is dropped.
+    """
+    timed = plate_times(records).withWatermark("event_time", lateness)
     grouped = timed.groupBy("plate_id", F.session_window("event_time", gap)).count()
     rows = grouped.select("plate_id", F.col("session_window.start").alias("session_start"),
                           F.col("session_window.end").alias("session_end"), F.col("count").alias("records"))
-    if lateness:
-        return start_append(rows, output_path, checkpoint_path, trigger)
-    return BatchFolders(output_path, {"sessions": lambda b: b}).start(rows, checkpoint_path, "complete", trigger)
+    return start_append(rows, output_path, checkpoint_path, trigger)
 
 
 # ----------------------------------------------------------------------------- parsing and scoring
@@ -185,31 +205,55 @@ NOTICE_SCHEMA = StructType([StructField("message_id", StringType()), StructField
                             StructField("newline_count", LongType())])
 
 
-def notified_line_counts(notices: DataFrame, objects: DataFrame | None, output_path: str, checkpoint_path: str,
-                         dedupe_within: str | None = None, trigger=None,
-                         counts: DataFrame | None = None) -> StreamingQuery:
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """Per path the row with the latest ``content_since``, then the greatest ``change_id``."""
+    values = F.struct("newline_count", "content_since", "change_id")
+    return counts.groupBy("object_path").agg(F.max_by(values, F.struct("content_since", "change_id")).alias("v")).select(
+        "object_path", "v.*")
+
+
+def maintain_object_counts(changes: DataFrame, output_path: str, checkpoint_path: str, trigger=None) -> StreamingQuery:
+    """Keep the LF count of every object that ``changes`` adds, replaces or deletes (NULL content).
+
+    Per path the change with the latest ``changed_at`` wins, then the greatest
+    ``change_id``, in whatever order changes arrive.  A batch reads the contents of
+    its own changes and writes one row for each path that it touches; there is no state.
+    """
+    counts = changes.select("object_path", lf_count(F.col("content")).alias("newline_count"),
+                            F.col("changed_at").alias("content_since"), "change_id")
+    return BatchFolders(output_path, {"counts": lambda b: b}, _newest_counts).start(counts, checkpoint_path, "append", trigger)
+
+
+def read_object_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """``object_path``, ``newline_count`` and ``content_since`` of every changed object; deleted ones have no count."""
+    return _newest_counts(read_appended(spark, f"{output_path}/counts", COUNT_SCHEMA)).drop("change_id")
+
+
+def notified_line_counts(notices: DataFrame, counts: Callable[[SparkSession], DataFrame], output_path: str,
+                         checkpoint_path: str, dedupe_within: str | None = None, trigger=None) -> StreamingQuery:
     """For each notice (deliveries sharing a message id are one), the LF count of the object it names.
 
+    ``counts`` is called in every batch and gives the table of ``object_path`` and
+    ``newline_count`` at that time.  It may first bring that table up to date, so
+    that an object stored just before its notice is found while no batch reads the
+    contents of old objects again.
+
     Deduplication keeps every message id seen in state, so a redelivery is
     dropped however late it comes; ``dedupe_within`` bounds that state with a
-    watermark on publish time instead.  The objects side is read when each
-    batch runs, so a notice is counted only after its object has been read.
-    Notices naming missing objects are also written to ``missing``.
-
-    With a very large object store, pass ``counts`` instead of ``objects``:
-    a table of (object_path, newline_count), such as the output of
-    ``object_line_counts``, so each batch joins one short row per object
-    rather than re-reading object contents.
+    watermark on publish time instead.  Notices naming missing objects are also
+    written to ``missing``.
     """
     if dedupe_within:
         unique = notices.withWatermark("publish_time", dedupe_within).dropDuplicatesWithinWatermark(["message_id"])
     else:
         unique = notices.dropDuplicates(["message_id"])
     named = unique.select("message_id", utf8_or_null(F.col("data")).alias("object_name"))
-    counts = (counts if counts is not None else newline_counts(objects)) \
-        .select(F.col("object_path").alias("_path"), "newline_count")
-    joined = named.join(counts, named.object_name == counts._path, "left")
-    result = joined.select("message_id", "object_name", F.col("_path").isNotNull().alias("found"), "newline_count")
-    outputs = {"counts": lambda b: b, "missing": lambda b: b.where(~F.col("found"))}
-    return BatchFolders(output_path, outputs).start(result, checkpoint_path, "append", trigger)
 
+    def look_up(batch: DataFrame) -> DataFrame:
+        stored = counts(batch.sparkSession).where(F.col("newline_count").isNotNull()).select(
+            F.col("object_path").alias("_path"), "newline_count")
+        return batch.join(stored, F.col("object_name") == F.col("_path"), "left").select(
+            "message_id", "object_name", F.col("_path").isNotNull().alias("found"), "newline_count")
+
+    outputs = {"counts": lambda b: b, "missing": lambda b: b.where(~F.col("found"))}
+    return BatchFolders(output_path, outputs, look_up).start(named, checkpoint_path, "append", trigger)

@@ -40,12 +40,15 @@ def start_append(df: DataFrame, output_path: str, checkpoint_path: str, trigger:
 class BatchFolders:
     """``foreachBatch`` writer: each named output of each batch goes to its own batch folder."""
 
-    def __init__(self, output_path: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+    def __init__(self, output_path: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                 prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+        """``prepare`` runs once per batch, before its outputs are built."""
         self.output_path = output_path
         self.outputs = outputs
+        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = self.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, build in self.outputs.items():
                 build(batch).write.mode("overwrite").parquet(f"{self.output_path}/{name}/batch_id={batch_id}")
@@ -76,20 +79,14 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def drain_and_stop(query: StreamingQuery, rate_limited: bool = False, poll_seconds: float = 0.5) -> StreamingQuery:
-    """Run a timed-trigger query until it has consumed what was present at its start, then stop it.
+def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.5) -> StreamingQuery:
+    """Run a timed-trigger query until its first batch is done, then stop it.
 
-    A source without a rate limit takes everything present at its first
-    trigger, so one completed batch suffices; waiting for
-    ``processAllAvailable`` would cost one more full interval to see an empty
-    batch.  A rate-limited source is drained with ``processAllAvailable``.
-    Only the query stops, never the session.
+    What a rate limit leaves in the source is for the next run from the same
+    checkpoint, which need not wait for the interval.
     """
-    if rate_limited:
-        query.processAllAvailable()
-    else:
-        while query.isActive and query.lastProgress is None and query.exception() is None:
-            time.sleep(poll_seconds)
+    while query.isActive and query.lastProgress is None and query.exception() is None:
+        time.sleep(poll_seconds)
     query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")

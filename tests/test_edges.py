@@ -67,7 +67,7 @@ def test_sessions_do_not_depend_on_exchange_reuse(spark):
                                        F.timestamp_seconds(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(10_000_000))).alias("t"))
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        found = sessionize(rows, F.col("k"), F.col("t"), 600, 40)
+        found = sessionize(rows, F.col("k"), F.col("t"), 600)
         rows.createOrReplaceTempView("session_rows")
         want = spark.sql("""
             WITH g AS (SELECT cast(k AS string) AS key, t, CASE WHEN t > lag(t) OVER w + INTERVAL 600 SECOND OR lag(t) OVER w IS NULL

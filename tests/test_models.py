@@ -1,6 +1,10 @@
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from quarry.jobs import models
@@ -29,7 +33,9 @@ def test_tree_has_few_leaves_and_is_accurate(spark, sf01):
     scored = models.fit_decision_tree(spark, sf01)
     flowers = spark.read.parquet(f"{sf01}/flower_specimens.parquet")
     joined = scored.join(flowers, "specimen_id")
-    assert joined.select("predicted_class").distinct().count() <= 4
+    labelled = tr.fit_label_indexer(tr.flower_rows(flowers, models.MEASURES), "classn").transform(tr.flower_rows(flowers, models.MEASURES))
+    tree = Pipeline(stages=[*tr.feature_stages(models.MEASURES), tr.depth_tree(2, models.SEED)]).fit(labelled).stages[-1]
+    assert tree.depth <= 2 and 3 <= (tree.numNodes + 1) // 2 <= 4
     acc = joined.agg(F.avg((F.col("predicted_class") == F.col("classn")).cast("double"))).first()[0]
     assert acc >= 0.9
 
@@ -155,3 +161,41 @@ def test_cross_validation_scores_equal_manual_folds(spark, sf001):
     labelled.unpersist()
     got = next(r.avg_weighted_f1 for r in rows if r.reg_param == reg)
     assert got == pytest.approx(sum(scores) / 3, abs=1e-9)
+
+
+_SCORE_ELSEWHERE = """
+import sys
+from pyspark.ml import PipelineModel
+from quarry.session import build_session
+spark = build_session(master="local[2]")
+rows = spark.read.parquet(sys.argv[2])
+PipelineModel.load(sys.argv[1]).transform(rows).select("specimen_id", "predicted_class").write.parquet(sys.argv[3])
+spark.stop()
+"""
+
+
+def test_saved_model_scores_alike_in_another_process(spark, sf001, scratch):
+    before = models.model_save_load(spark, sf001, model_path=f"{scratch}/model")
+    spark.read.parquet(f"{sf001}/flower_specimens.parquet").join(before, "specimen_id").select(
+        "specimen_id", *models.MEASURES).write.parquet(f"{scratch}/rows")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", _SCORE_ELSEWHERE, f"{scratch}/model", f"{scratch}/rows", f"{scratch}/scored"],
+                   cwd=root, check=True, timeout=300)
+    after = spark.read.parquet(f"{scratch}/scored")
+    assert after.count() > 0
+    assert before.select("specimen_id", "prediction_before").exceptAll(after).count() == 0
+
+
+def test_scoring_batches_are_full_but_the_last(spark):
+    from quarry.plans.inference import batch_classifier
+
+    def factory():
+        return lambda x: np.eye(100)[[len(x)] * len(x)]  # the "class" of a row is the size of its batch
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        rows = spark.range(0, 200, 1, 1).select(F.array(F.col("id").cast("double")).alias("x"))
+        sizes = rows.select(batch_classifier(factory)("x")["class"].alias("n")).groupBy("n").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["n"]: r["count"] for r in sizes} == {64: 192, 8: 8}

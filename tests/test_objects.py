@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import objects as jobs
 from quarry.operators import objects as ops
+from quarry.sources.objects import read_object_files
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -110,3 +113,29 @@ def test_text_lines_equal_brute_force(spark, sf01, odd):
                 except UnicodeDecodeError:
                     pass
         assert len(got) == want_count
+
+
+def test_notice_audit_matches_sql_and_reports_invalid_deliveries(spark, sf01, odd, scratch):
+    for name, tables in (("plain", sf01), ("odd", odd)):
+        found = jobs.upload_notice_audit(spark, tables, f"{scratch}/{name}")
+        assert_matches_sql(found, jobs.UPLOAD_NOTICE_AUDIT_SQL, tables)
+        invalid = spark.read.parquet(f"{scratch}/{name}").first()[0]
+        notices = spark.read.parquet(f"{tables}/object_notifications.parquet").count()
+        assert found.agg(F.sum("deliveries")).first()[0] + invalid == notices
+
+
+def test_zero_byte_files_follow_the_reader(spark, scratch):
+    for path in ("empty.txt", "sub/empty.txt", "_temporary/empty.txt"):
+        os.makedirs(os.path.dirname(f"{scratch}/in/{path}"), exist_ok=True)
+        open(f"{scratch}/in/{path}", "w").close()
+    assert read_object_files(spark, f"{scratch}/in", recursive=True).count() == 2
+    assert read_object_files(spark, f"{scratch}/in", recursive=False).count() == 1
+
+
+def test_invalid_notice_names_are_quarantined(spark, sf01, scratch):
+    jobs.transcode_notification_names(spark, sf01, f"{scratch}/names").collect()
+    kept = spark.read.parquet(f"{scratch}/names/outcome=quarantine")
+    notices = spark.read.parquet(f"{sf01}/object_notifications.parquet")
+    want = notices.where(~F.is_valid_utf8(F.col("data").cast("string"))).select("delivery_id", "data")
+    assert want.count() > 0
+    assert kept.select("delivery_id", "data").exceptAll(want).count() == want.exceptAll(kept.select("delivery_id", "data")).count() == 0

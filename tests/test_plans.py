@@ -49,8 +49,7 @@ def test_image_kernels_run_as_arrow_udfs(spark, sf001):
     assert "ArrowEvalPython" in plan_of(images.preprocess_images(spark, sf001))
 
 
-def test_sessions_range_partition_on_key_and_time(spark, sf001):
+def test_sessions_reduce_rows_before_their_shuffle(spark, sf001):
     from quarry.jobs import streams
     plan = plan_of(streams.ticket_plate_sessions(spark, sf001))
-    assert "rangepartitioning(key" in plan.replace(" ", "").lower() or "RangePartitioning" in plan
-    assert "MapInPandas" in plan
+    assert "partial_min" in plan and not any(node in plan for node in PYTHON_NODES)

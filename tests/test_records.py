@@ -60,3 +60,17 @@ def test_ticket_fields_match_base64_message(spark, sf01):
     assert rows
     for r in rows:
         assert base64.b64decode(r.m).decode("utf-8") == r.line
+
+
+def test_rejected_records_are_written(spark, sf01, scratch):
+    topic = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    jobs.flower_record_parse(spark, sf01, f"{scratch}/flowers")
+    rejects = spark.read.parquet(f"{scratch}/flowers/outcome=rejected").select("record_offset", "record_value", "reason")
+    want = jobs.flower_record_rejects(spark, sf01).select("record_offset", "record_value", "reason")
+    assert want.count() > 0
+    assert rejects.exceptAll(want).count() == want.exceptAll(rejects).count() == 0
+    accepted = jobs.ticket_record_fields(spark, sf01, f"{scratch}/tickets")
+    rejects = spark.read.parquet(f"{scratch}/tickets/outcome=rejected").select("record_offset", "record_value")
+    want = topic.where("topic = 'ticket-records'").join(accepted, "record_offset", "left_anti").select("record_offset", "record_value")
+    assert want.count() > 0
+    assert rejects.exceptAll(want).count() == want.exceptAll(rejects).count() == 0

@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.jobs import streams
-from quarry.operators.sessions import sessionize
+from quarry.operators.sessions import active_slices, sessionize
 from tests.oracle import assert_matches_sql
 
 GAP = 1800
@@ -41,28 +41,26 @@ def test_hot_key_sessions_equal_brute_force(spark):
              ("EDGE", base + dt.timedelta(seconds=2 * GAP + 1))]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
     want = brute_sessions(rows)
-    for parts in (1, 7, 16):
-        got = sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP, partitions=parts).collect())
+    for parts in ("1", "7", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            got = sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert got == want, parts
-    # Tiny Arrow batches make sessions continue from one batch to the next within a partition.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        for parts in (1, 5):
-            got = sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP, partitions=parts).collect())
-            assert got == want, ("small batches", parts)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_hot_key_is_split_across_partitions(spark):
-    base = dt.datetime(2026, 7, 1)
-    rows = [("HOT", base + dt.timedelta(minutes=i)) for i in range(2000)]
+def test_times_before_1970_are_cut_alike(spark):
+    rows = [("A", dt.datetime(1969, 12, 31, 23, 35)), ("A", dt.datetime(1970, 1, 1, 0, 10))]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
-    ranged = df.select(F.col("k"), F.unix_micros("ts").alias("t")).repartitionByRange(8, "k", "t")
-    used = ranged.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert used > 1
-    got = sessionize(df, F.col("k"), F.col("ts"), GAP, partitions=8).collect()
-    assert len(got) == 1 and got[0].records == 2000
+    assert sorted(tuple(r) for r in sessionize(df, F.col("k"), F.col("ts"), GAP).collect()) == brute_sessions(rows)
+
+
+def test_hot_key_is_reduced_to_its_slices(spark):
+    rows = spark.range(100_000).select(F.lit("HOT").alias("k"), F.timestamp_seconds(F.col("id")).alias("ts"))
+    assert active_slices(rows, F.col("k"), F.col("ts"), GAP).count() == 56
+    got = sessionize(rows, F.col("k"), F.col("ts"), GAP).collect()
+    assert len(got) == 1 and got[0].records == 100_000
 
 
 def test_batch_plate_sessions_match_sql(spark, sf01, odd):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import models, streams
 from quarry.operators import records as rec
+from quarry.operators.objects import newline_counts
 from quarry.streaming import flows
 from quarry.streaming.sinks import (
-    BatchFolders, read_appended, read_latest_batch, read_latest_per_key, run_to_end,
+    BatchFolders, batch_ids, read_appended, read_latest_batch, read_latest_per_key, run_to_end, stop_after_batch,
 )
 from quarry.sources.topics import stream_folder
 from tests.oracle import assert_matches_sql
@@ -70,8 +71,7 @@ def test_sliding_counts_match_sql(spark, sf01):
 def test_sessions_match_sql_across_restart(spark, sf01, scratch):
     topic = f"{sf01}/topic_records.parquet"
     out = run_twice(spark, scratch, topic, "record_offset", flows.plate_sessions)
-    got = read_latest_batch(spark, f"{out}/sessions", flows.SESSION_SCHEMA)
-    assert_matches_sql(got, streams.STREAM_SESSION_COUNTS_SQL, sf01)
+    assert_matches_sql(flows.read_plate_sessions(spark, out), streams.STREAM_SESSION_COUNTS_SQL, sf01)
 
 
 def test_session_gap_is_inclusive(spark, scratch):
@@ -83,7 +83,7 @@ def test_session_gap_is_inclusive(spark, scratch):
     folder = f"{scratch}/src"
     arrive(spark, df, folder)
     run_to_end(flows.plate_sessions(stream_folder(spark, folder, df.schema), f"{scratch}/o", f"{scratch}/c"))
-    got = sorted(r.records for r in read_latest_batch(spark, f"{scratch}/o/sessions", flows.SESSION_SCHEMA).collect())
+    got = sorted(r.records for r in flows.read_plate_sessions(spark, f"{scratch}/o").collect())
     assert got == [1, 2]
 
 
@@ -160,9 +160,9 @@ def test_object_streams_count_each_object_once(spark, sf01, scratch):
 
 def test_notified_counts_once_per_message_across_restart(spark, sf01, scratch):
     notices = f"{sf01}/object_notifications.parquet"
-    objects = spark.read.parquet(f"{sf01}/bucket_objects.parquet")
+    counts = newline_counts(spark.read.parquet(f"{sf01}/bucket_objects.parquet"))
     out = run_twice(spark, scratch, notices, "delivery_id",
-                    lambda s, o, c: flows.notified_line_counts(s, objects, o, c))
+                    lambda s, o, c: flows.notified_line_counts(s, lambda session: counts, o, c))
     got = read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
     assert_matches_sql(got, streams.NOTIFIED_LINE_COUNT_STREAM_SQL, sf01)
     missing = read_appended(spark, f"{out}/missing", flows.NOTICE_SCHEMA)
@@ -201,7 +201,7 @@ def test_notified_counts_from_a_count_table(spark, sf01, scratch):
     run_to_end(flows.object_line_counts(stream_folder(spark, folder, objects.schema), counted, f"{scratch}/ck1"))
     table = spark.read.parquet(counted)
     out = run_twice(spark, f"{scratch}/n", notices, "delivery_id",
-                    lambda s, o, c: flows.notified_line_counts(s, None, o, c, counts=table))
+                    lambda s, o, c: flows.notified_line_counts(s, lambda session: table, o, c))
     got = read_appended(spark, f"{out}/counts", flows.NOTICE_SCHEMA)
     assert_matches_sql(got, streams.NOTIFIED_LINE_COUNT_STREAM_SQL, sf01)
 
@@ -209,8 +209,75 @@ def test_notified_counts_from_a_count_table(spark, sf01, scratch):
 def test_bounded_sessions_emit_only_exact_sessions(spark, sf01, scratch):
     topic = f"{sf01}/topic_records.parquet"
     out = run_twice(spark, scratch, topic, "record_offset",
-                    lambda s, o, c: flows.plate_sessions(s, o, c, lateness="7 days"))
+                    lambda s, o, c: flows.closed_plate_sessions(s, o, c, lateness="7 days"))
     emitted = spark.read.parquet(out)
     exact = streams.ticket_plate_sessions(spark, sf01)
     assert emitted.count() > 0
     assert emitted.select(*exact.columns).exceptAll(exact).count() == 0
+
+
+def test_batches_write_only_sessions_with_new_records(spark, scratch):
+    # Made-up ticket records: a plate with many records in the first file, another plate in the second.
+    rows = spark.range(5000).select(
+        F.col("id").alias("record_offset"), F.lit("ticket-records").alias("topic"),
+        F.concat(F.lit('{"spam":"1,'), F.when(F.col("id") < 4990, "HOT").otherwise("COLD"), F.lit(',NY"}')).alias("record_value"),
+        F.timestamp_seconds(F.col("id") * 60).alias("event_time"))
+    for part in ("record_offset < 4990", "record_offset >= 4990"):
+        arrive(spark, rows.where(part), f"{scratch}/in")
+        run_to_end(flows.plate_sessions(stream_folder(spark, f"{scratch}/in", rows.schema), f"{scratch}/o", f"{scratch}/c"))
+    slices = spark.read.schema("key string, slice long, batch_id int").parquet(f"{scratch}/o/slices")
+    assert slices.where("key = 'HOT'").select("batch_id").distinct().count() == 1
+    assert slices.where("key = 'HOT'").count() == 4990 // 30 + 1
+    found = {r["plate_id"]: r["records"] for r in flows.read_plate_sessions(spark, f"{scratch}/o").collect()}
+    assert found == {"HOT": 4990, "COLD": 10}
+
+
+def test_object_counts_do_not_depend_on_batches(spark, sf01, scratch):
+    changes = f"{sf01}/object_changes.parquet"
+    out = run_twice(spark, scratch, changes, "change_id", flows.maintain_object_counts)
+    got = flows.read_object_counts(spark, out).where("newline_count is not null")
+    paths = spark.read.parquet(changes).select("object_path").distinct()
+    same_rows(got, streams.object_count_table(spark, sf01).join(paths, "object_path", "left_semi"))
+    assert_matches_sql(streams.object_count_table(spark, sf01), streams.OBJECT_COUNT_TABLE_SQL, sf01)
+
+
+def test_object_stored_just_before_its_notice_is_counted(spark, scratch):
+    # Made-up objects and notices, in the order in which they would arrive.
+    tables = f"{scratch}/tables"
+    for name in ("a", "b"):
+        stored = spark.createDataFrame([(name, bytearray(b"1\n2\n"))], "object_path string, content binary").withColumn(
+            "uploaded_at", F.current_timestamp())
+        arrive(spark, stored, f"{tables}/bucket_objects.parquet")
+        notice = spark.createDataFrame([(name, bytearray(name.encode()))], "message_id string, data binary")
+        arrive(spark, notice, f"{tables}/object_notifications.parquet")
+        found = streams.notified_line_count_stream(spark, tables).collect()
+        assert {(r["object_name"], r["newline_count"]) for r in found} >= {(name, 2)}
+    assert len(found) == 2
+
+
+def test_limited_batches_return_every_row(spark, sf01, scratch):
+    topic = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    for part in range(3):
+        arrive(spark, topic.where(F.col("record_offset") % 3 == part), f"{scratch}/in")
+    source = stream_folder(spark, f"{scratch}/in", topic.schema, max_bytes_per_trigger=1)
+    stop_after_batch(flows.parse_flowers_in_batches(source, f"{scratch}/o", f"{scratch}/c", {"processingTime": "1 hour"}))
+    assert len(batch_ids(spark, f"{scratch}/o/accepted")) == 1
+    run_to_end(flows.parse_flowers_in_batches(source, f"{scratch}/o", f"{scratch}/c"))
+    assert len(batch_ids(spark, f"{scratch}/o/accepted")) == 3
+    same_rows(read_appended(spark, f"{scratch}/o/accepted", streams.FLOWER_SCHEMA),
+              rec.accepted_flowers(rec.parse_flower_records(topic)))
+
+
+def test_late_records_per_closed_window(spark):
+    # Made-up records: of three in the first hour the stream counted one.
+    times = ["00:05", "00:10", "00:20", "01:30", "02:30"]
+    records = spark.createDataFrame([(f"2026-07-01 {t}:00",) for t in times], "t string").select(F.to_timestamp("t").alias("event_time"))
+    counted = spark.createDataFrame([("2026-07-01 00:00:00", 1)], "t string, records long").select(
+        F.to_timestamp("t").alias("window_start"), "records")
+    found = {r["window_start"].hour: (r["arrived"], r["late"]) for r in streams.late_records(records, counted, "10 minutes").collect()}
+    assert found == {0: (3, 2), 1: (1, 1)}
+
+
+def test_closed_sessions_match_sql(spark, sf01, odd):
+    for tables in (sf01, odd):
+        assert_matches_sql(streams.plate_sessions_bounded_lateness(spark, tables), streams.CLOSED_PLATE_SESSIONS_SQL, tables)

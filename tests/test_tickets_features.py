@@ -84,3 +84,10 @@ def test_violation_hours(spark):
     df = spark.createDataFrame(cases, "t string, want int")
     for r in df.select(violation_hour(F.col("t")).alias("h"), "want").collect():
         assert r.h == r.want
+
+
+def test_unreadable_dates_are_reported(spark, sf01, scratch):
+    counted = tickets.ticket_daily_counts_by_precinct(spark, sf01, f"{scratch}/days").agg(F.sum("tickets")).first()[0]
+    unreadable = spark.read.parquet(f"{scratch}/days/report").first()[0]
+    assert unreadable > 0
+    assert counted + unreadable == spark.read.parquet(f"{sf01}/parking_tickets.parquet").count()
