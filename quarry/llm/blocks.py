@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +82,7 @@ class WordNumbers:
     """Numbers distinct words from 0 in the order in which they first appear."""
 
     def __init__(self) -> None:
-        self._numbers: defaultdict = defaultdict()
-        self._numbers.default_factory = self._numbers.__len__
+        self._numbers: defaultdict = defaultdict(count().__next__)
 
     def __len__(self) -> int:
         return len(self._numbers)
