@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class SpacedTextEncoder:
         return ids, starts, lengths
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> SpacedTextEncoder:
+    """One encoder for all tasks of a worker, so that its tables are built and held once."""
+    return SpacedTextEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Each document's ids and a closing ``end_id``, cut only where longer than ``capacity``.
@@ -73,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpacedTextEncoder(spec.value)
+        encoder = _worker_encoder(spec.value)
         for block in text_blocks(batches, "text"):
             rows, start, length, crc = [], [], [], []
             for row, ids in enumerate(encoder.encode_texts(block.column("text").to_pylist())):

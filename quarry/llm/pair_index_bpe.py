@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,12 @@ class PairIndexEncoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> PairIndexEncoder:
+    """One encoder for all tasks of a worker, so that its tables are built and held once."""
+    return PairIndexEncoder(tokenizer_json)
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
                      text: str = "text", keep_ids: bool = True) -> DataFrame:
     """Ids of every text and digests of the ids and of the text decoded from them.
@@ -203,7 +210,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         spec = spark.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairIndexEncoder(spec.value)
+        encoder = _worker_encoder(spec.value)
         for block in text_blocks(batches, "text"):
             rows = {"n": [], "a": [], "b": [], "ids": []}
             for ids in encoder.encode_texts(block.column("text").to_pylist()):
