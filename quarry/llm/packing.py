@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -73,33 +72,32 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                  text: str = "text") -> DataFrame:
     """Each document's ids and a closing ``end_id``, cut only where longer than ``capacity``.
 
-    Returns per piece ``key``, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids_crc32``.  An empty text or NULL is one piece that holds the closing id.
+    Returns per piece ``key``, ``piece`` (from 0), ``start``, ``length`` and its
+    ``ids``.  An empty text or NULL is one piece that holds the closing id.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(spec.value)
+        encoder, closing = _worker_encoder(spec.value), np.array([end_id], "<u4")
         for block in text_blocks(batches, "text"):
-            rows, start, length, crc = [], [], [], []
+            rows, start, length, held = [], [], [], []
             for row, ids in enumerate(encoder.encode_texts(block.column("text").to_pylist())):
-                ids = np.append(ids, np.array([end_id], "<u4"))
-                for at in range(0, len(ids), capacity):
-                    part = ids[at:at + capacity]
+                held += ids, closing
+                for at in range(0, len(ids) + 1, capacity):
                     rows.append(row)
                     start.append(at)
-                    length.append(len(part))
-                    crc.append(zlib.crc32(part.tobytes()))
-            start = np.array(start, np.int64)
+                    length.append(min(capacity, len(ids) + 1 - at))
+            start, ends = np.array(start, np.int64), np.cumsum([0, *length])
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(held).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [block.column("key").take(pa.array(rows, pa.int64())), pa.array((start // capacity).astype(np.int32)),
-                 pa.array(start), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                ["key", "piece", "start", "length", "ids_crc32"])
+                 pa.array(start), pa.array(length, pa.int64()), pieces],
+                ["key", "piece", "start", "length", "ids"])
 
     source = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return map_arrow(source, run, f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)
+    return map_arrow(source, run, f"key {kind}, piece int, start long, length long, ids array<int>").withColumnRenamed("key", key)
 
 
 class SumOfSquaresPacker:
@@ -173,10 +171,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, ca
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Packs documents into as few sequences of ``capacity`` tokens as the rule finds.
 
-    Returns the columns of ``token_pieces`` with ``sequence_id`` and ``offset``.
+    Returns the columns of ``token_pieces`` with ``sequence_id`` and ``offset``: a
+    sequence is the ``ids`` of its pieces in the order of their offsets.
     Texts that are empty or NULL take one place, repeated rows are packed each,
-    other columns are ignored, and no documents give no rows.  The pieces (no
-    texts) are written to the work folder once, so the texts are encoded once.
+    other columns are ignored, and no documents give no rows.  The pieces are
+    written to the work folder once, so the texts are encoded once.
     """
     path = new_work_path(spark, "token-pieces")
     token_pieces(docs, tokenizer_path, capacity, end_id, key, text).write.parquet(path)

@@ -56,7 +56,7 @@ def test_packing_keeps_every_token_once(spark):
         for piece, start in enumerate(range(0, len(ids), 64)):
             own = pieces.pop((k, piece))
             part = ids[start:start + 64]
-            assert (own["start"], own["length"], own["ids_crc32"]) == (start, len(part), zlib.crc32(part.tobytes()))
+            assert (own["start"], own["length"], own["ids"]) == (start, len(part), part.tolist())
     assert not pieces
     used = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
@@ -66,6 +66,19 @@ def test_packing_keeps_every_token_once(spark):
     assert len(used) <= -(-sum(used.values()) // 64) + 1
 
 
+def test_packed_places_have_checksums_of_their_ids(spark, scratch):
+    documents(spark).write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    rows = jobs.packed_documents(spark, scratch).collect()
+    assert rows[0].asDict().keys() == {"doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"}
+    found = {(r["doc_id"], r["start"]): r["ids_crc32"] for r in rows}
+    for k, text in enumerate(TEXTS):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for start in range(0, len(ids), 4096):
+            assert found.pop((k, start)) == zlib.crc32(ids[start:start + 4096].tobytes())
+    assert not found
+
+
 def test_packer_takes_the_least_sum_of_squares():
     draw = np.random.default_rng(3)
     packer, gaps = SumOfSquaresPacker(12), Counter()
@@ -240,3 +253,4 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, sf001):
         assert stage(spark, docs, sf001).schema.fieldNames() == docs.columns
     packed = corpus_pipeline.run(spark, sf001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+    assert packed.where("size(ids) = length").count() == packed.count()
