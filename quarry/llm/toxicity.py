@@ -33,7 +33,8 @@ WORDS = {
 REACH = 3
 STEMS = range(4, 8)
 _LETTERS = re.compile(r"[^\W\d_]+")
-_CLAUSE_END = (".", "!", "?", ";", ":")
+#: Words, with the apostrophe before them, and clause ends; a point or colon before a digit is part of a number.
+_PARTS = re.compile(r"(['’]?)([^\W\d_]+)|[.!?;:]+(?!\d)")
 
 
 @dataclass
@@ -100,40 +101,54 @@ class ToxicityModel:
         self._grammar = clause_grammar()
         self._symbols = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 
-    def _symbol(self, piece: str) -> str | None:
-        for word in _LETTERS.findall(piece):
-            if word in self.words or any(word[:n] in self.stems for n in STEMS):
-                return "insult"
-            if word in self._symbols:
-                return self._symbols[word]
-        return None
+    def _symbol(self, word: str) -> str | None:
+        if word in self.words or any(word[:n] in self.stems for n in STEMS):
+            return "insult"
+        return self._symbols.get(word)
+
+    def _read(self, piece: str) -> tuple[int, tuple]:
+        """How many words a piece without white space counts as, and its symbols and clause ends (None) with their places.
+
+        What follows an apostrophe belongs to the word before it; signs alone count as one word.
+        """
+        words, marks = 0, []
+        for joined, word in _PARTS.findall(piece):
+            if word:
+                words += not (joined and words)
+            symbol = self._symbol(word) if word else None
+            if symbol or not word:
+                marks.append((max(words, 1), symbol))
+        return max(words, 1), tuple(marks)
 
     def weights(self, texts: list[str | None]) -> np.ndarray:
         """Summed clause weights of each text."""
         codes, offsets, pieces = number_texts((t or "").lower().split() for t in texts)
-        symbols = [self._symbol(p) for p in pieces]
-        matters = np.array([s in ("insult", "threat") for s in symbols], bool)
-        speaks = np.array([s is not None or p.endswith(_CLAUSE_END) for s, p in zip(symbols, pieces)], bool)
+        read = [self._read(p) for p in pieces]
+        sizes = np.fromiter((size for size, _ in read), np.int64, len(read))
+        speaks = np.fromiter((bool(marks) for _, marks in read), bool, len(read))
+        matters = np.fromiter((any(s in ("insult", "threat") for _, s in marks) for _, marks in read), bool, len(read))
         out = np.zeros(len(texts))
         for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
             own = codes[start:stop]
             if matters[own].any():
-                out[row] = sum(map(self._grammar.weigh, self._clauses(own, np.flatnonzero(speaks[own]), symbols, pieces)))
+                before, spoken = np.cumsum(sizes[own]) - sizes[own], speaks[own]
+                marks = ((first + place, symbol) for first, code in zip(before[spoken].tolist(), own[spoken].tolist())
+                         for place, symbol in read[code][1])
+                out[row] = sum(map(self._grammar.weigh, self._clauses(marks)))
         return out
 
     @staticmethod
-    def _clauses(own: np.ndarray, places: np.ndarray, symbols: list, pieces: list[str]) -> Iterator[list[str]]:
-        clause, last = [], -1
-        for place in places.tolist():
-            code = own[place]
-            if symbols[code]:
+    def _clauses(marks: Iterable[tuple[int, str | None]]) -> Iterator[list[str]]:
+        clause, last = [], 0
+        for place, symbol in marks:
+            if symbol:
                 if place - last > REACH:
                     clause.append("gap")
-                clause.append(symbols[code])
-                last = place
-            if pieces[code].endswith(_CLAUSE_END):
+                clause.append(symbol)
+            else:
                 yield clause
-                clause, last = [], place
+                clause = []
+            last = place
         yield clause
 
     def scores(self, texts: list[str | None]) -> np.ndarray:

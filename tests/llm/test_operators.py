@@ -224,6 +224,9 @@ def test_clause_grammar_weighs_context(spark):
     assert weigh("you fool") > weigh("a fool") > weigh("not a fool") > weigh("nice day") == 0
     assert weigh("he said fool") < weigh("a fool") == weigh("blaggard")
     assert weigh("i will kill you") > 0 == weigh("kill the lights")
+    assert weigh("you—fool") == weigh("you fool") and weigh("you:fool") == weigh("you: fool") == weigh("a fool")
+    assert weigh("fool,fool/fool") == 3 * weigh("fool") and weigh("not.fool") == weigh("fool") > weigh("not-fool")
+    assert weigh("not 3.5 fool") == weigh("not a fool")
     scores = by_key(score_toxicity(documents(spark, [None, "", "fool fool fool"]), model))
     assert scores[0]["score"] == scores[1]["score"] < scores[2]["score"] <= 1
     assert drop_toxic(documents(spark, [None, "fool. " * 50]), model).count() == 1
