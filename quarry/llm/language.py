@@ -157,6 +157,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text has a language; NULL and texts without a letter go."""
+    """The rows whose text has a language; NULL and texts without a letter go.
+
+    A model that knows no language keeps every text with a letter.
+    """
+    if not model.languages:
+        return keep_rows(docs, text, lambda texts: (_LETTERS.search(t or "") for t in texts))
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return keep_rows(docs, text, lambda texts: (found[0] != "und" for found in sent.value.predict(texts)))

@@ -210,6 +210,13 @@ def test_language_of_held_out_texts(spark, sf01):
     assert by_key(identify_languages(documents(spark, ["the"]), nothing))[0]["lang_pred"] == "und"
 
 
+def test_unlabelled_texts_are_kept(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, [None, "", "12 ?!", "the", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()) == [3, 4]
+
+
 def test_toxicity_of_held_out_texts(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     found = jobs.document_toxicity(spark, sf01).where("held_out").join(labels, "doc_id").toPandas()
