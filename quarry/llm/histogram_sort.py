@@ -116,34 +116,46 @@ def balanced_shards(spark: SparkSession, docs: DataFrame, shards: int = 40, key:
 
     Rows are sorted by a digest of their text, then by ``key`` (an integer).  A group
     of equal texts is cut only where it is larger than ``tolerance`` times a shard,
-    so a shard misses its share by at most that much or half a row.  Returns
-    ``key``, ``size`` (UTF-8 bytes of the text plus ``overhead``; NULL has none),
-    ``text_crc32``, ``shard``, and ``slot``: the place in the shard's sorted rows,
-    from 0 without gaps.  Each shard is sorted in ``ranges_per_shard`` parts, by as
+    so a shard misses its share by at most that much or half a row.  Returns the
+    whole rows with ``size`` (UTF-8 bytes of the text plus ``overhead``; NULL has
+    none), ``text_crc32``, ``shard``, and ``slot``: the place in the shard's sorted
+    rows, from 0 without gaps.  These four replace columns of the same name.
+    The cuts are found on a small table of keys and sizes, then the rows are
+    exchanged once.  Each shard is sorted in ``ranges_per_shard`` parts, by as
     many tasks; the counts before each cut give the slots without another pass.
     Rows alike in text and key share one place in the order and are never cut apart.
     """
-    digest = F.shiftleft(F.crc32(F.coalesce(F.col("text"), F.lit(""))), 28).bitwiseOR(
-        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).bitwiseAND(F.lit((1 << 28) - 1)))
+    def content(value: Column) -> Column:
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    def size_of(value: Column) -> Column:
+        return (F.octet_length(content(value)) + overhead).cast("long")
+
+    digest = F.shiftleft(F.crc32(content(docs[text])), 28).bitwiseOR(
+        F.xxhash64(content(docs[text])).bitwiseAND(F.lit((1 << 28) - 1)))
     path = new_work_path(spark, "shard-keys")
-    docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text")).select(
-        "key", (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long").alias("size"),
-        digest.alias("group")).write.parquet(path)
-    rows = spark.read.parquet(path)
-    least, most, total = rows.agg(F.min("key"), F.max("key"), F.sum("size")).first()
-    rows = rows.withColumn("member", F.col("key") - F.lit(least or 0))
+    docs.select(docs[key].alias("key"), size_of(docs[text]).alias("size"), digest.alias("group")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    least, most, total = counts.agg(F.min("key"), F.max("key"), F.sum("size")).first()
+    counts = counts.withColumn("member", F.col("key") - F.lit(least or 0))
     parts = shards * ranges_per_shard
     cuts = [Cut(target=(total or 0) * k / parts) for k in range(1, parts)] if total else []
     limit = tolerance * (total or 0) / shards
     if cuts:
-        inside = _refine(rows, cuts, KEY_BITS, limit, members=False)
+        inside = _refine(counts, cuts, KEY_BITS, limit, members=False)
         if inside:
-            _refine(rows, inside, max(1, (most - least).bit_length()), limit, members=True)
+            _refine(counts, inside, max(1, (most - least).bit_length()), limit, members=True)
     cuts.sort(key=lambda c: (c.group, c.member))
     before = [0, *(c.rows for c in cuts)]
     first_slot = [before[k] - before[k - k % ranges_per_shard] for k in range(len(before))]
     place = F.row_number().over(Window.partitionBy("range").orderBy("group", "member")) - 1
-    return rows.withColumn("range", _range_number(cuts)).select(
-        F.col("key").alias(key), "size", F.shiftright("group", 28).alias("text_crc32"),
-        F.floor(F.col("range") / ranges_per_shard).cast("int").alias("shard"),
-        (place + F.element_at(_longs(first_slot), F.col("range") + 1)).cast("long").alias("slot"))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("group"), (docs[key] - F.lit(least or 0)).alias("member"))
+    own = F.col("row").getField(text)
+    added = {
+        "size": size_of(own), "text_crc32": F.crc32(content(own)),
+        "shard": F.floor(F.col("range") / ranges_per_shard).cast("int"),
+        "slot": (F.col("place") + F.element_at(_longs(first_slot), F.col("range") + 1)).cast("long")}
+    # The places are a step of their own: beside them, sizes and checksums would be taken before the exchange, not from the shards' texts.
+    return rows.withColumn("range", _range_number(cuts)).withColumn("place", place).select(
+        *(F.col("row").getField(name).alias(name) for name in docs.columns if name not in added),
+        *(value.alias(name) for name, value in added.items()))

@@ -131,6 +131,7 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
     sizes, slots = Counter(), {}
     for r in rows:
+        assert (r["text"], r["member"]) == (texts[r["doc_id"]], r["doc_id"])
         text = (texts[r["doc_id"]] or "").encode()
         assert (r["size"], r["text_crc32"]) == (len(text) + 16, zlib.crc32(text))
         sizes[r["shard"]] += r["size"]
