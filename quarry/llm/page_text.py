@@ -24,8 +24,12 @@ from quarry.llm.labelled_pages import LABELLED_PAGES
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style title textarea template noscript iframe svg math select object".split())
+#: An unquoted value takes the slash after it, so ``<svg class=icon/>`` is not closed.
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"']*/\Z""")
+#: Elements whose content is no markup: it goes on to their end tag, or to the end of the page.
+_RAW_ENDS = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.IGNORECASE) for name in "script style title textarea iframe".split()}
+#: Other elements whose content is never text of the page.  Without an end tag of their own they hide nothing.
+HIDDEN = frozenset("template noscript svg select object".split())
 #: Elements that start and end a text block.
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -63,6 +67,39 @@ def _described(name: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     return (name, *(f".{r}" for r in roles)), "data-main" in attributes
 
 
+def _tags(html: str) -> list[tuple[int, int, str, bool, str]]:
+    """Where each tag starts and what follows it starts, its name, whether it closes, and its attributes.
+
+    Comments have no name.  Raw elements are one tag with their content, and hidden
+    ones that have an end tag are too.  Only ``svg``, ``math`` and what is in them can close themselves.
+    """
+    tags, at, drawings = [], 0, 0
+    unclosed: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    while found := _TAG.search(html, at):
+        at = found.end()
+        closes, name, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
+        name = (name or "").lower()
+        drawing = name in ("svg", "math")
+        alone = (drawing or drawings > 0) and attributes.endswith("/") and not _SLASH_IN_VALUE.search(attributes) if name else False
+        if drawing and not alone:
+            drawings = max(0, drawings - 1) if closes else drawings + 1
+        start = found.start()
+        if name in _RAW_ENDS and not closes and not alone:
+            end = _RAW_ENDS[name].search(html, at)
+            at = end.end() if end else len(html)
+        elif name in HIDDEN and closes and unclosed[name]:
+            first = unclosed[name].pop()
+            start = tags[first][0]
+            del tags[first:]
+            for places in unclosed.values():
+                while places and places[-1] >= first:
+                    places.pop()
+        elif name in HIDDEN and not closes and not alone:
+            unclosed[name].append(len(tags))
+        tags.append((start, at, name, bool(closes), attributes))
+    return tags
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space made single.
 
@@ -82,19 +119,12 @@ def leaf_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    while found := _TAG.search(html, at):
-        if found.start() > at:
-            parts.append(html[at:found.start()])
-            linked += links and found.start() - at
-        at = found.end()
-        closes, name, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
-        if name is None:
-            continue
-        name = name.lower()
-        if name in HIDDEN and not closes:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
-        elif name == "a":
+    for start, stop, name, closes, attributes in _tags(html):
+        if start > at:
+            parts.append(html[at:start])
+            linked += links and start - at
+        at = stop
+        if name == "a":
             links = int(not closes)
         elif name == "br":
             parts.append(" ")

@@ -199,6 +199,17 @@ def test_main_text(spark):
     assert [b.text for b in leaf_blocks("<ul><li>a<li>b <b>c</b>d</ul>e")] == ["a", "b cd", "e"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('a <svg class="icon"/>b<p>c', "a b|c"), ("a <svg/>b <svg><text>no</text></svg>c", "a b c"), ("a<math/>b", "ab"),
+    ("a <svg><title/><g/></svg>b", "a b"), ("a <svg class=icon/>no</svg>b", "a b"),
+    ("a<select><p>b<p>c", "a|b|c"), ("a<object data='x'><p>b", "a|b"), ("a<noscript><p>b", "a|b"),
+    ("a <select><p>b <select><option>no</select>c", "a|b c"), ("a <object>no<object>no</object>no</object>b", "a b"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", "so x=2 holds"),
+    ("a <script>'<svg>' no</script>b<style>no", "a b"), ("a<!-- <svg> -->b<title>no</title>", "ab")])
+def test_only_hidden_elements_are_left_out(page, text):
+    assert "|".join(b.text for b in leaf_blocks(page)) == text
+
+
 def test_language_of_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     found = jobs.document_languages(spark, sf01).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
