@@ -15,7 +15,7 @@ from quarry.llm.histogram_sort import balanced_shards
 from quarry.llm.language import fit_languages, identify_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.page_text import extract_main_text
-from quarry.llm.pair_index_bpe import encode_documents
+from quarry.llm.pair_index_bpe import decode_documents, encode_documents
 from quarry.llm.pivot_search import nearest_by_inner_product
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
@@ -101,5 +101,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
-    return encode_documents(spark, read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
-                            keep_ids=False)
+    vocabulary = _tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    encoded = encode_documents(spark, read_table(spark, tables_dir, "documents"), vocabulary)
+    return decode_documents(spark, encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -199,12 +199,11 @@ def _worker_encoder(tokenizer_json: str) -> PairIndexEncoder:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
                      text: str = "text", keep_ids: bool = True) -> DataFrame:
-    """Ids of every text and digests of the ids and of the text decoded from them.
+    """Ids of every text and their digest.
 
-    Returns ``key``, ``n_tokens``, ``ids_sha256`` (of little-endian 32-bit ids),
-    ``decoded_sha256`` (of the decoded text in UTF-8), and ``ids`` unless
-    ``keep_ids`` is off.  NULL is encoded as an empty text: no ids, and the digests
-    of nothing.  Repeated rows each give a row; other columns are ignored.
+    Returns ``key``, ``n_tokens``, ``ids_sha256`` (of little-endian 32-bit ids), and
+    ``ids`` unless ``keep_ids`` is off.  NULL is encoded as an empty text: no ids,
+    and the digest of nothing.  Repeated rows each give a row; other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
@@ -212,22 +211,39 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(spec.value)
         for block in text_blocks(batches, "text"):
-            rows = {"n": [], "a": [], "b": [], "ids": []}
+            rows = {"n": [], "a": [], "ids": []}
             for ids in encoder.encode_texts(block.column("text").to_pylist()):
                 rows["n"].append(len(ids))
                 rows["a"].append(hashlib.sha256(ids.tobytes()).hexdigest())
-                rows["b"].append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
                 if keep_ids:
                     rows["ids"].append(ids.astype(np.int32))
-            columns = [block.column("key"), pa.array(rows["n"], pa.int64()), pa.array(rows["a"], pa.string()),
-                       pa.array(rows["b"], pa.string())]
-            names = ["key", "n_tokens", "ids_sha256", "decoded_sha256"]
+            columns = [block.column("key"), pa.array(rows["n"], pa.int64()), pa.array(rows["a"], pa.string())]
+            names = ["key", "n_tokens", "ids_sha256"]
             if keep_ids:
                 columns.append(pa.array(rows["ids"], pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
     source = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-    schema = f"key {source.schema['key'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema = f"key {source.schema['key'].dataType.simpleString()}, n_tokens long, ids_sha256 string"
     encoded = map_arrow(source, run, schema + (", ids array<int>" if keep_ids else ""))
     return encoded.withColumnRenamed("key", key)
+
+
+def decode_documents(spark: SparkSession, encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """The rows of ``encoded`` with the ``text`` that their ``ids`` stand for in place of the ids.
+
+    No ids give an empty text, and NULL gives NULL.  A column named like ``text`` is replaced.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        spec = spark.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
+    others = [name for name in encoded.columns if name not in (ids, text)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _worker_encoder(spec.value)
+        for batch in batches:
+            texts = [encoder.decode(own.values.to_numpy()) if own.is_valid else None for own in batch.column(ids)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(texts, pa.string())], [*others, text])
+
+    kinds = encoded.select(*others).schema
+    return map_arrow(encoded, run, kinds.add(text, "string"))

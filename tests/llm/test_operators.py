@@ -16,7 +16,7 @@ from quarry.llm.histogram_sort import balanced_shards
 from quarry.llm.language import fit_languages, identify_languages, keep_identified
 from quarry.llm.packing import SumOfSquaresPacker, pack_documents
 from quarry.llm.page_text import extract_main_text, leaf_blocks
-from quarry.llm.pair_index_bpe import encode_documents
+from quarry.llm.pair_index_bpe import decode_documents, encode_documents
 from quarry.llm.pivot_search import nearest_by_inner_product
 from quarry.llm.simhash import fingerprint, keep_first_of_groups, near_duplicates
 from quarry.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
@@ -47,6 +47,12 @@ def test_encoding_equals_the_library(spark):
         assert found[k]["n_tokens"] == len(found[k]["ids"])
 
 
+def test_stored_ids_become_text_again(spark):
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    found = by_key(decode_documents(spark, encode_documents(spark, documents(spark), path), path))
+    assert [found[k]["text"] for k in range(len(TEXTS))] == [t or "" for t in TEXTS]
+
+
 def test_packing_keeps_every_token_once(spark):
     library = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
     rows = pack_documents(spark, documents(spark), f"{TOKENIZERS}/word_bpe_49k.json", capacity=64).collect()
