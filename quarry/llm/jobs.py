@@ -11,16 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import map_arrow
+from quarry.llm.centroid_clusters import cluster_vectors
 from quarry.llm.histogram_sort import balanced_shards
 from quarry.llm.language import fit_languages, identify_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.page_text import extract_main_text
 from quarry.llm.pair_index_bpe import decode_documents, encode_documents
 from quarry.llm.pivot_search import nearest_by_inner_product
+from quarry.llm.plane_files import read_token_files, write_token_files
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
 from quarry.llm.url_filter import judge_urls
 from quarry.llm.weighted_sampling import compare_with_edits
+from quarry.session import new_work_path
 from quarry.sources.tables import read_table
 
 #: Verdicts by host and path.
@@ -105,3 +108,21 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     encoded = encode_documents(spark, read_table(spark, tables_dir, "documents"), vocabulary)
     return decode_documents(spark, encoded, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, started from the rows with the smallest hashes."""
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    clusters = cluster_vectors(spark, read_table(spark, tables_dir, "embeddings"), first)
+    centroid = F.concat_ws(",", F.transform("centroid", lambda x: x.cast("string")))
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to files and returns each document's place and checksum read from them.
+
+    ``tokenizer_dir`` defaults to TOKENIZER_DIR.
+    """
+    path = new_work_path(spark, "token-ids")
+    write_token_files(spark, read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
