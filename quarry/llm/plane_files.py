@@ -13,9 +13,12 @@ any of them with the index alone.
 
 from __future__ import annotations
 
+import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.blocks import map_arrow, text_blocks
+from quarry.llm.blocks import WordIds, map_arrow, text_blocks
 
 CHUNK_IDS = 1 << 16
 #: A file is closed at the end of the document that takes it past so many ids.
 FILE_IDS = 1 << 23
+#: Up to so many files their places are broadcast, about 100 bytes each.
+_FEW_FILES = 100_000
 MAGIC = int.from_bytes(b"planes01", "big")
 _TRAILER = struct.Struct(">qqq")
 
@@ -99,12 +104,43 @@ def documents_of(content: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
         held, start = held[length:], start + length
 
 
+class StoredWordTokenizer:
+    """A byte-level tokenizer of the ``tokenizers`` library that encodes each distinct word once.
+
+    With these vocabularies a single space between two other signs always begins a
+    token, so the library gets the distinct pieces between such spaces.  Texts with
+    wider white space or with special tokens go to it whole.
+    """
+
+    def __init__(self, spec: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        self._library = Tokenizer.from_str(spec)
+        self._library.no_truncation()
+        self._library.no_padding()
+        special = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
+        self._uncut = re.compile("|".join([r" \s", r"\s ", *special]))
+        self._store = WordIds(self._encode_distinct)
+
+    def _pieces(self, text: str) -> list[str]:
+        if self._uncut.search(text):
+            return [text]
+        first, *others = text.split(" ")
+        return [first, *map(" ".__add__, others)]
+
+    def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [e.ids for e in self._library.encode_batch_fast(pieces, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum())), np.cumsum(lengths) - lengths, lengths
+
+    def encode_texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text; none for an empty text or NULL."""
+        return self._store.of(self._pieces(text) if text else [] for text in texts)
+
+
 @lru_cache(maxsize=1)
-def _worker_tokenizer(spec: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _worker_tokenizer(spec: str) -> StoredWordTokenizer:
+    """One tokenizer for all tasks of a worker, so that words stay encoded."""
+    return StoredWordTokenizer(spec)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2, key: str = "doc_id",
@@ -120,11 +156,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         spec = spark.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, file = _worker_tokenizer(spec.value), PlaneFile()
+        tokenizer, file, closing = _worker_tokenizer(spec.value), PlaneFile(), np.array([end_id], "<u4")
         for block in text_blocks(batches, "text"):
-            for own, value in zip(block.column("key").to_pylist(), block.column("text")):
-                ids = tokenizer.encode(value.as_py() or "", add_special_tokens=False).ids
-                file.add(own, np.array([*ids, end_id], "<u4"))
+            for own, ids in zip(block.column("key").to_pylist(), tokenizer.encode_texts(block.column("text").to_pylist())):
+                file.add(own, np.concatenate([ids, closing]))
                 if file.ids >= file_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([file.content()], pa.binary())], ["content"])
                     file = PlaneFile()
@@ -150,6 +185,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     # One row per file, so the window over all of them is short.
     before = F.sum("own").over(Window.orderBy("n0", "n1").rowsBetween(Window.unboundedPreceding, -1))
     starts = totals.select("path", F.coalesce(before, F.lit(0)).alias("before"))
+    if len(files.inputFiles()) <= _FEW_FILES:
+        starts = F.broadcast(starts)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
