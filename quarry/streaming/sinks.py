@@ -7,6 +7,8 @@
   output of batch ``n`` is written to ``<output>/<name>/batch_id=<n>`` with
   overwrite, so a batch retried after a failure replaces its own files and
   never duplicates them.
+* ``CarriedBatches``: the same, for streams that remember rows from batch to
+  batch, such as notices that wait for their object.
 * Readers: ``read_appended`` (all batches), ``read_latest_per_key`` (update
   mode: newest row of each key), ``read_latest_batch`` (complete mode).
 """
@@ -14,7 +16,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,6 +63,40 @@ class BatchFolders:
                 .option("checkpointLocation", checkpoint_path).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+class CarriedBatches:
+    """``foreachBatch`` writer whose batches hand tables on to the next batch.
+
+    ``step(batch, carried)`` yields names and tables to write, each to its own batch
+    folder.  Those named in ``carried`` (with their schemas) come back to the next
+    step, so what a stream must remember is a table of its own, as long as the step
+    keeps it.  A retried batch reads what the batch before it left and replaces its
+    own folders, so it changes nothing.
+    """
+
+    def __init__(self, output_path: str, step: Callable[[DataFrame, dict[str, DataFrame]], Iterator[tuple[str, DataFrame]]],
+                 carried: dict[str, str]):
+        self.output_path = output_path
+        self.step = step
+        self.carried = carried
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = {name: spark.createDataFrame([], schema) if batch_id == 0
+                  else spark.read.schema(schema).parquet(f"{self.output_path}/{name}/batch_id={batch_id - 1}")
+                  for name, schema in self.carried.items()}
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, table in self.step(batch, before):
+                table.write.mode("overwrite").parquet(f"{self.output_path}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def start(self, df: DataFrame, checkpoint_path: str, output_mode: str = "append",
+              trigger: dict | None = None) -> StreamingQuery:
+        return (df.writeStream.outputMode(output_mode).foreachBatch(self)
+                .option("checkpointLocation", checkpoint_path).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def run_until(query: StreamingQuery, seconds: float) -> bool:
     """Let a query run for at most ``seconds``, then stop it; True when it had consumed everything by then."""
     drained = query.awaitTermination(seconds)
@@ -93,15 +129,14 @@ def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.5) -> Stream
     return query
 
 
-def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Every row of every batch folder (or of a file sink)."""
-    if not path_exists(spark, path):
-        return _empty(spark, schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+    none = _empty(spark, schema)
+    return spark.read.parquet(path).select(*none.columns) if path_exists(spark, path) else none
 
 
 def read_latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
