@@ -21,6 +21,7 @@ from quarry.plans import features as feat
 from quarry.plans import training as tr
 from quarry.plans.inference import batch_classifier, linear_scorer_factory
 from quarry.session import new_work_path, ship_package
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -209,6 +210,37 @@ def ticket_location_training(spark: SparkSession, tables_dir: str, model_path: s
     return _summary_frame(spark, summary, "test_accuracy double, n_train bigint, n_test bigint, n_dropped bigint")
 
 
+def fill_locations(tickets: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every ticket's number and precinct, the missing ones predicted, with ``location_source``.
+
+    Sources are 'given', 'predicted', and 'missing' where the model cannot score a
+    ticket.  Only tickets without a precinct are scored.
+    """
+    given = tickets.where(F.col("violation_location").isNotNull()).select(
+        "summons_number", "violation_location", F.lit("given").alias("location_source"))
+    unknown = model_columns(tickets.where(F.col("violation_location").isNull())).drop("violation_location")
+    predicted = tr.predict_or_null(model, unknown.withColumn("ticket", F.col("summons_number").cast("bigint")), "predicted_label")
+    return given.unionByName(predicted.select(
+        F.col("ticket").alias("summons_number"), F.col("predicted_label").cast("int").alias("violation_location"),
+        F.when(F.col("predicted_label").isNull(), "missing").otherwise("predicted").alias("location_source")))
+
+
+def ticket_location_backfill(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                             output_path: str | None = None) -> DataFrame:
+    """Fill in missing precincts with the saved location model (trained first when no path is given).
+
+    The number of tickets per source is written beside the result as ``<output_path>_sources``.
+    """
+    if model_path is None:
+        model_path = new_work_path(spark, "ticket-model")
+        ticket_location_training(spark, tables_dir, model_path)
+    path = output_path or new_work_path(spark, "ticket-locations")
+    write_table(fill_locations(read_table(spark, tables_dir, "parking_tickets"), PipelineModel.load(model_path)), path)
+    filled = spark.read.parquet(path)
+    write_table(filled.groupBy("location_source").agg(F.count("*").alias("tickets")), f"{path}_sources")
+    return filled
+
+
 # ----------------------------------------------------------------------------- digit classifier
 
 def _usable_digit():

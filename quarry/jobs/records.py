@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import objects as objs
 from quarry.operators import records as rec
+from quarry.operators.distributions import distribution_distances
+from quarry.operators.feeds import merge_feeds
 from quarry.operators.topics import first_deliveries
+from quarry.plans.training import flower_rows
 from quarry.session import new_work_path
 from quarry.sources.objects import read_objects
 from quarry.sources import sinks
@@ -51,6 +54,27 @@ r AS (
   FROM p)
 """
 
+#: Values of first deliveries beside those of complete training rows, and the greatest gap between their shares.
+FLOWER_STREAM_DRIFT_SQL = _FLOWER_PARSED + """,
+firsts AS (SELECT * FROM r WHERE reason IS NULL AND record_offset IN (SELECT min(record_offset) FROM topic_records GROUP BY message_id)),
+trained AS (
+  SELECT * FROM flower_specimens WHERE classn IS NOT NULL AND NOT isnan(sepal_length) AND NOT isnan(sepal_width)
+                                   AND NOT isnan(petal_length) AND NOT isnan(petal_width)),
+v AS (
+  SELECT feature, value, 1 AS trained FROM (
+    UNPIVOT (SELECT sepal_length, sepal_width, petal_length, petal_width FROM trained) ON * INTO NAME feature VALUE value)
+  UNION ALL
+  SELECT feature, value, 0 FROM (
+    UNPIVOT (SELECT sepal_length, sepal_width, petal_length, petal_width FROM firsts) ON * INTO NAME feature VALUE value)
+  WHERE NOT isnan(value)),
+c AS (
+  SELECT feature, sum(trained) OVER w AS t, sum(1 - trained) OVER w AS a,
+         sum(trained) OVER (PARTITION BY feature) AS nt, sum(1 - trained) OVER (PARTITION BY feature) AS na
+  FROM v WINDOW w AS (PARTITION BY feature ORDER BY value))
+SELECT feature, CAST(max(nt) AS BIGINT) AS n_training, CAST(max(na) AS BIGINT) AS n_arrived, max(abs(t / nt - a / na)) AS distance
+FROM c GROUP BY feature
+"""
+
 FLOWER_RECORD_PARSE_SQL = _FLOWER_PARSED + """
 SELECT record_offset, sepal_length, sepal_width, petal_length, petal_width, classn FROM r WHERE reason IS NULL
 """
@@ -105,13 +129,27 @@ def _typed_sql(i: int, name: str, type_name: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN TRY_CAST({field} AS {duck_type}) END AS {name}"
 
 
-TICKET_CSV_READ_SQL = _CSV_TEXTS + """,
+_FILE_TICKETS = _CSV_TEXTS + """,
 lines AS (
   SELECT object_path, generate_subscripts(pieces, 1) AS idx, unnest(pieces) AS line
   FROM texts WHERE starts_with(pieces[1], 'Summons Number,')),
 s AS (SELECT object_path, string_split(line, ',') AS f FROM lines WHERE idx >= 2 AND line <> '')
-SELECT object_path, """ + ", ".join(_typed_sql(i, n, t) for i, (n, t) in enumerate(rec.TICKET_FIELDS)) + """
-FROM s
+"""
+_TYPED_FIELDS = ", ".join(_typed_sql(i, n, t) for i, (n, t) in enumerate(rec.TICKET_FIELDS))
+
+TICKET_CSV_READ_SQL = f"{_FILE_TICKETS} SELECT object_path, {_TYPED_FIELDS} FROM s"
+
+TICKET_FEED_MERGE_SQL = f"""{_FILE_TICKETS},
+r AS (
+  SELECT string_split(record_value ->> '$.spam', ',') AS f FROM topic_records
+  WHERE topic = 'ticket-records' AND json_valid(record_value) AND json_type(record_value, '$.spam') = 'VARCHAR'),
+feeds AS (
+  SELECT {", ".join(n if t != "string" else f"NULLIF({n}, '') AS {n}" for n, t in rec.TICKET_FIELDS)},
+         true AS in_table, false AS in_files, false AS in_topic FROM parking_tickets
+  UNION ALL SELECT {_TYPED_FIELDS}, false, true, false FROM s
+  UNION ALL SELECT {_TYPED_FIELDS}, false, false, true FROM r)
+SELECT {", ".join(rec.TICKET_COLUMNS)}, bool_or(in_table) AS in_table, bool_or(in_files) AS in_files, bool_or(in_topic) AS in_topic
+FROM feeds WHERE summons_number IS NOT NULL GROUP BY ALL
 """
 
 WRITE_TEXT_LINES_SQL = "SELECT record_value AS line FROM topic_records"
@@ -177,6 +215,32 @@ def ticket_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.typed_ticket_fields(lines).select("object_path", *rec.TICKET_COLUMNS)
 
 
+def ticket_feed_merge(spark: SparkSession, tables_dir: str, merged_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Merge the ticket table, the ticket CSV files and the ticket topic into one typed table without repeats.
+
+    ``merged_path`` names the merged table of an earlier run to add to.  Distinct rows
+    without a ticket number, such as file trailers, go to ``<output>/outcome=rejected``,
+    the others to ``<output>/outcome=merged``.
+    """
+    table = read_table(spark, tables_dir, "parking_tickets")
+    stored = table.select(*(F.when(F.col(n) != F.lit(""), F.col(n)).alias(n) if kind == "string" else F.col(n).try_cast(kind).alias(n)
+                            for n, kind in rec.TICKET_FIELDS))
+    topic = rec.parse_ticket_lines(read_table(spark, tables_dir, "topic_records")).where(F.col("line").isNotNull())
+    feeds = {"table": stored, "files": ticket_csv_read(spark, tables_dir), "topic": rec.typed_ticket_fields(topic)}
+    merged = merge_feeds(feeds, rec.TICKET_COLUMNS, spark.read.parquet(merged_path) if merged_path else None)
+    path = output_path or new_work_path(spark, "merged-tickets")
+    write_split(merged, F.when(F.col("summons_number").isNull(), "rejected").otherwise("merged"), path)
+    return read_split(spark, path, "merged", merged.columns, merged)
+
+
+def flower_stream_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the measurements of first deliveries have drifted from those the flower model is trained on."""
+    trained = flower_rows(read_table(spark, tables_dir, "flower_specimens"), rec.FLOWER_MEASURES)
+    arrived = rec.accepted_flowers(rec.parse_flower_records(first_deliveries(read_table(spark, tables_dir, "topic_records"))))
+    return distribution_distances(trained, arrived, rec.FLOWER_MEASURES).withColumnsRenamed(
+        {"n_left": "n_training", "n_right": "n_arrived"})
+
+
 def write_text_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every raw topic record value as a text line, then read the folder back as lines."""
     output_path = output_path or new_work_path(spark, "record-lines")

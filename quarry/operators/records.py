@@ -102,10 +102,15 @@ def ticket_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     return df.withColumns({name: F.get(fields, i) for i, name in enumerate(TICKET_COLUMNS)})
 
 
+def parse_ticket_lines(records: DataFrame) -> DataFrame:
+    """Ticket topic records with their ``line`` (NULL when rejected)."""
+    tickets = records.where(F.col("topic") == F.lit(TICKET_TOPIC))
+    return tickets.withColumn("line", ticket_line(F.col("record_value")))
+
+
 def parse_ticket_records(records: DataFrame) -> DataFrame:
     """Ticket topic records with ``line`` (NULL when rejected) and the 23 named string fields."""
-    tickets = records.where(F.col("topic") == F.lit(TICKET_TOPIC))
-    return ticket_fields(tickets.withColumn("line", ticket_line(F.col("record_value"))))
+    return ticket_fields(parse_ticket_lines(records))
 
 
 def typed_ticket_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
