@@ -140,23 +140,32 @@ def index_categories_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill missing ticket numbers (double) and street codes (float) with their column means."""
+    """Fill missing ticket numbers (double) and street codes (float) with their column means.
+
+    A column without any value has no mean and stays as it is.
+    """
     cols = ["summons_number", *ops.STREET_CODES]
     data = ops.model_columns(_tickets(spark, tables_dir)).select(*cols)
-    return feat.mean_imputer(cols).fit(data).transform(data)
+    filled = data.agg(*(F.count(F.nanvl(c, F.lit(None))).alias(c) for c in cols)).first()
+    known = [c for c in cols if filled[c]]
+    return feat.mean_imputer(known).fit(data).transform(data) if known else data
 
 
 def staged_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit imputer, agency indexer and assembler on training tickets; apply them to test tickets.
 
     Training rows have a ticket number not divisible by 5, test rows the rest.
+    Without training rows no agency is known, so no test row is kept.
     """
     tickets = _tickets(spark, tables_dir)
     numeric = ["summons_d", *ops.STREET_CODES]
     data = tickets.select("summons_number", F.col("summons_number").cast("double").alias("summons_d"),
                           *[F.col(c).cast("float").alias(c) for c in ops.STREET_CODES], "issuing_agency")
     is_test = (F.col("summons_number") % 5) == 0
-    model = feat.staged_feature_estimator(numeric, "issuing_agency").fit(data.where(~is_test))
+    train = data.where(~is_test)
+    if train.isEmpty():
+        return spark.createDataFrame([], "summons_number bigint, features array<double>")
+    model = feat.staged_feature_estimator(numeric, "issuing_agency").fit(train)
     scored = model.transform(data.where(is_test))
     return feat.features_as_array(scored).select("summons_number", "features")
 

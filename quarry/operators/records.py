@@ -85,12 +85,21 @@ def rejected_flowers(parsed: DataFrame) -> DataFrame:
 
 
 def ticket_line(value: Column) -> Column:
-    """The ``spam`` line of a ticket record, or NULL unless the value is one JSON object with a string ``spam``."""
+    """The ``spam`` line of a ticket record, or NULL unless the value is one JSON object with a string ``spam``.
+
+    Of repeated members the last one counts.
+    """
     # Inside brackets, text after the object is either an error or a second element.
-    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    alone = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
-    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$[0].spam", "variant")) == "STRING"
-    return F.when(alone & is_text, F.try_variant_get(parsed, "$[0].spam", "string"))
+    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<spam:variant>>")
+
+    def line(parsed: Column) -> Column:
+        spam = F.get(parsed, 0)["spam"]
+        is_text = (F.size(parsed) == 1) & (F.schema_of_variant(spam) == "STRING")
+        return F.when(is_text, F.try_variant_get(spam, "$", "string"))
+
+    ends_well = F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    # The function argument holds the parsed value, so the JSON is parsed once for all its uses.
+    return F.when(ends_well, F.get(F.transform(F.array(objects), line), 0))
 
 
 def ticket_fields(df: DataFrame, line_col: str = "line") -> DataFrame:

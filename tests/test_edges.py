@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_double, parse_whole
 from quarry.jobs import flowers, streams
+from quarry.jobs import tickets as ticket_jobs
 from quarry.operators.records import ticket_line
 from quarry.operators.sessions import sessionize
 from quarry.sources.objects import stream_object_files
@@ -46,7 +47,7 @@ def test_ticket_line_needs_one_object_with_text(spark):
     cases = {
         '{"message":"x","spam":"a,b"}': "a,b", '{"spam":"a"} trailing': None, '{"spam":"a"},{"spam":"b"}': None,
         '{"m":{"spam":"z"},"spam":7}': None, '{"sp\\u0061m":"c"}': "c", '{"spam":null}': None, '["spam"]': None,
-        '{"spam":"cut': None, "": None, '{"m":1}': None, ' {"spam":""} ': ""}
+        '{"spam":"a","x":1,"x":2}': "a", '{"spam":"a"}]': None, '{"spam":"cut': None, "": None, '{"m":1}': None, ' {"spam":""} ': ""}
     rows = spark.createDataFrame([(k,) for k in cases], "v string").select("v", ticket_line(F.col("v")).alias("line")).collect()
     assert {r["v"]: r["line"] for r in rows} == cases
 
@@ -94,3 +95,18 @@ def test_flower_table_rename(spark, sf01):
     for names in (["a"], ["a", "b", "c", "d", "e", "A"]):
         with pytest.raises(ValueError):
             flowers.flower_table_rename(spark, sf01, names)
+
+
+def test_imputing_jobs_take_empty_tables(spark, sf001, scratch):
+    tickets = spark.read.parquet(f"{sf001}/parking_tickets.parquet")
+    tickets.limit(0).write.parquet(f"{scratch}/none/parking_tickets.parquet")
+    for job in (ticket_jobs.impute_mean, ticket_jobs.staged_fit_transform):
+        empty = job(spark, f"{scratch}/none")
+        assert empty.count() == 0 and empty.schema.simpleString() == job(spark, sf001).schema.simpleString()
+
+
+def test_a_column_without_values_has_no_mean(spark, sf001, scratch):
+    tickets = spark.read.parquet(f"{sf001}/parking_tickets.parquet")
+    tickets.withColumn("street_code2", F.lit(None).cast("int")).write.parquet(f"{scratch}/parking_tickets.parquet")
+    filled = ticket_jobs.impute_mean(spark, scratch)
+    assert filled.where("street_code2 IS NOT NULL OR street_code1 IS NULL").count() == 0
