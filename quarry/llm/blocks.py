@@ -127,16 +127,17 @@ class WordIds:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int = 700_000) -> None:
         self._encode, self._limit = encode, limit
-        self._empty()
+        self.empty()
 
-    def _empty(self) -> None:
+    def empty(self) -> None:
+        """Forgets all words."""
         self._numbers, self._ids = WordNumbers(), np.empty(0, "<u4")
         self._starts, self._lengths = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def of(self, texts: Iterable[list[str]]) -> Iterator[np.ndarray]:
         """The ids of each text, given as its words."""
         if len(self._numbers) > self._limit:
-            self._empty()
+            self.empty()
         known = len(self._numbers)
         coded = [self._numbers.of(words) for words in texts]
         ids, starts, lengths = self._encode(self._numbers.words(known))

@@ -39,6 +39,10 @@ class SpacedTextEncoder:
         self._encoder = PairIndexEncoder(tokenizer_json)
         self._store = WordIds(self._encode_distinct)
 
+    def forget_words(self) -> None:
+        """Frees the words encoded so far, for a worker that may stay idle from now on."""
+        self._store.empty()
+
     def _encode_in_library(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(self._library.encode(t, add_special_tokens=False).ids, "<u4") for t in texts]
 
@@ -94,6 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 [block.column("key").take(pa.array(rows, pa.int64())), pa.array((start // capacity).astype(np.int32)),
                  pa.array(start), pa.array(length, pa.int64()), pieces],
                 ["key", "piece", "start", "length", "ids"])
+        encoder.forget_words()
 
     source = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
@@ -136,35 +141,31 @@ class SumOfSquaresPacker:
         return sequence, self.capacity - gap
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+def pack_lengths(lengths: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``row``, ``sequence_id`` and ``offset`` for rows with a distinct number ``row`` and a ``length`` of 1 to ``capacity``.
 
-    Pieces are dealt at random into groups of about ``group_pieces``, and each
+    Rows are dealt at random into groups of about ``group_pieces``, and each
     group is packed by one task from the longest piece to the shortest.  A task
     keeps a count per gap and the numbers of its open sequences.
     """
-    groups = -(-max(pieces.count(), 1) // group_pieces)
-    names = pieces.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    groups = -(-max(lengths.count(), 1) // group_pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, packer = None, None
         for batch in batches:
             placed = []
-            for own, length in zip(batch.column("_group").to_pylist(), batch.column("length").to_pylist()):
+            for own, length in zip(batch.column("group").to_pylist(), batch.column("length").to_pylist()):
                 if own != group:
                     group, packer = own, SumOfSquaresPacker(capacity)
                 sequence, offset = packer.place(length)
                 placed.append((own << 32 | sequence, offset))
             placed = np.array(placed, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(placed[:, 0]), pa.array(placed[:, 1])],
-                [*names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(placed[:, 0]), pa.array(placed[:, 1])],
+                                             ["row", "sequence_id", "offset"])
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(groups)))
-    order = ["_group", F.desc("length"), *(n for n in names if n != "length")]
-    dealt = dealt.repartition("_group").sortWithinPartitions(*order)
-    return map_arrow(dealt, run, f"{schema}, sequence_id long, offset long")
+    dealt = lengths.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
+    dealt = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), "row")
+    return map_arrow(dealt, run, "row long, sequence_id long, offset long")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
@@ -175,8 +176,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, ca
     sequence is the ``ids`` of its pieces in the order of their offsets.
     Texts that are empty or NULL take one place, repeated rows are packed each,
     other columns are ignored, and no documents give no rows.  The pieces are
-    written to the work folder once, so the texts are encoded once.
+    written to the work folder once, so the texts are encoded once.  Only their
+    lengths are sorted and packed; the places then join the stored ids.
     """
-    path = new_work_path(spark, "token-pieces")
-    token_pieces(docs, tokenizer_path, capacity, end_id, key, text).write.parquet(path)
-    return pack_pieces(spark.read.parquet(path), capacity)
+    path, places_path = new_work_path(spark, "token-pieces"), new_work_path(spark, "token-places")
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, key, text)
+    names = pieces.columns
+    pieces.toDF(*(f"own_{n}" for n in names)).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)  # the row numbers are fixed from here on
+    pack_lengths(stored.select("row", F.col("own_length").alias("length")), capacity).write.parquet(places_path)
+    return stored.join(spark.read.parquet(places_path), "row").select(
+        *(F.col(f"own_{n}").alias(n) for n in names), "sequence_id", "offset")

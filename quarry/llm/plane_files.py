@@ -121,6 +121,10 @@ class StoredWordTokenizer:
         self._uncut = re.compile("|".join([r" \s", r"\s ", *special]))
         self._store = WordIds(self._encode_distinct)
 
+    def forget_words(self) -> None:
+        """Frees the words encoded so far, for a worker that may stay idle from now on."""
+        self._store.empty()
+
     def _pieces(self, text: str) -> list[str]:
         if self._uncut.search(text):
             return [text]
@@ -139,7 +143,7 @@ class StoredWordTokenizer:
 
 @lru_cache(maxsize=1)
 def _worker_tokenizer(spec: str) -> StoredWordTokenizer:
-    """One tokenizer for all tasks of a worker, so that words stay encoded."""
+    """One tokenizer for all tasks of a worker."""
     return StoredWordTokenizer(spec)
 
 
@@ -163,6 +167,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                 if file.ids >= file_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([file.content()], pa.binary())], ["content"])
                     file = PlaneFile()
+        tokenizer.forget_words()
         if file.ids:
             yield pa.RecordBatch.from_arrays([pa.array([file.content()], pa.binary())], ["content"])
 
