@@ -121,10 +121,6 @@ class StoredWordTokenizer:
         self._uncut = re.compile("|".join([r" \s", r"\s ", *special]))
         self._store = WordIds(self._encode_distinct)
 
-    def forget_words(self) -> None:
-        """Frees the words encoded so far, for a worker that may stay idle from now on."""
-        self._store.empty()
-
     def _pieces(self, text: str) -> list[str]:
         if self._uncut.search(text):
             return [text]
@@ -132,7 +128,9 @@ class StoredWordTokenizer:
         return [first, *map(" ".__add__, others)]
 
     def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._library.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(pieces), 4096):  # the library's own results take about a kilobyte each
+            found += [e.ids for e in self._library.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum())), np.cumsum(lengths) - lengths, lengths
 
@@ -143,7 +141,7 @@ class StoredWordTokenizer:
 
 @lru_cache(maxsize=1)
 def _worker_tokenizer(spec: str) -> StoredWordTokenizer:
-    """One tokenizer for all tasks of a worker."""
+    """One tokenizer for all tasks of a worker, so that words stay encoded."""
     return StoredWordTokenizer(spec)
 
 
@@ -167,7 +165,6 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                 if file.ids >= file_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([file.content()], pa.binary())], ["content"])
                     file = PlaneFile()
-        tokenizer.forget_words()
         if file.ids:
             yield pa.RecordBatch.from_arrays([pa.array([file.content()], pa.binary())], ["content"])
 
