@@ -231,7 +231,8 @@ def flower_stream_scoring(spark: SparkSession, tables_dir: str, model_path: str
     return read_appended(spark, f"{out}/predictions", PREDICTED_CLASS_SCHEMA)
 
 
-def _ticket_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
+def ticket_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
+    """The saved location model, trained first when no path is given."""
     if model_path is None:
         model_path = new_work_path(spark, "ticket-model")
         models.ticket_location_training(spark, tables_dir, model_path)
@@ -240,7 +241,7 @@ def _ticket_model(spark: SparkSession, tables_dir: str, model_path: str | None)
 
 def ticket_stream_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score ticket records as they arrive with the saved location model (trained first when no path is given)."""
-    model = _ticket_model(spark, tables_dir, model_path)
+    model = ticket_model(spark, tables_dir, model_path)
     out, ck = _work(spark, "ticket-scoring")
     run_to_end(flows.score_tickets(_topic(spark, tables_dir), model, out, ck))
     return read_appended(spark, f"{out}/predictions", PREDICTED_LOCATION_SCHEMA)
@@ -248,7 +249,7 @@ def ticket_stream_scoring(spark: SparkSession, tables_dir: str, model_path: str
 
 def stream_running_accuracy(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Running count of scored ticket records and the share predicting the record's own precinct."""
-    model = _ticket_model(spark, tables_dir, model_path)
+    model = ticket_model(spark, tables_dir, model_path)
     out, ck = _work(spark, "ticket-accuracy")
     run_to_end(flows.running_accuracy(_topic(spark, tables_dir), model, out, ck))
     return read_latest_batch(spark, f"{out}/figures", ACCURACY_SCHEMA)

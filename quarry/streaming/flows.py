@@ -9,20 +9,21 @@ so stopping and restarting neither loses nor repeats output.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from quarry.functions.numbers import parse_double, parse_whole
 from quarry.functions.text import lf_count, utf8_or_null
 from quarry.operators import records as rec
 from quarry.operators.sessions import active_slices, join_slices
 from quarry.operators.topics import records_per_topic
-from quarry.streaming.sinks import BatchFolders, read_appended, read_latest_per_key, start_append
+from quarry.streaming.sinks import AVAILABLE_NOW, BatchFolders, read_appended, read_latest_per_key, start_append
 
 WINDOW_SCHEMA = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
                             StructField("records", LongType())])
@@ -30,6 +31,8 @@ SESSION_SCHEMA = StructType([StructField("plate_id", StringType()), StructField(
                              StructField("session_end", TimestampType()), StructField("records", LongType())])
 SLICE_SCHEMA = StructType([StructField("key", StringType()), *(
     StructField(name, LongType()) for name in ("slice", "first_us", "last_us", "records"))])
+FIGURE_SCHEMA = StructType([*(StructField(n, LongType()) for n in ("batch_id", "first_offset", "last_offset", "records", "rejected")),
+                            StructField("seconds", DoubleType())])
 COUNT_SCHEMA = StructType([StructField("object_path", StringType()), StructField("newline_count", LongType()),
                            StructField("content_since", TimestampType()), StructField("change_id", LongType())])
 
@@ -145,12 +148,12 @@ def ticket_model_inputs(records: DataFrame) -> DataFrame:
     }).drop("violation_location")
 
 
-def scored_tickets(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Ticket records scored with the location model: NULL or unseen state/agency rows are dropped."""
+def scored_tickets(records: DataFrame, model: PipelineModel, *also: str) -> DataFrame:
+    """Ticket records scored with the location model: NULL or unseen state/agency rows are dropped; ``also`` names more columns."""
     inputs = ticket_model_inputs(records).where(F.col("line").isNotNull())
     scored = model.transform(inputs)
     return scored.select("record_offset", F.col("predicted_label").cast("int").alias("predicted_location"),
-                         "record_location")
+                         "record_location", *also)
 
 
 def score_tickets(records: DataFrame, model: PipelineModel, output_path: str, checkpoint_path: str,
@@ -169,6 +172,30 @@ def score_tickets(records: DataFrame, model: PipelineModel, output_path: str, ch
     return BatchFolders(output_path, outputs).start(inputs, checkpoint_path, "append", trigger)
 
 
+def unpack_with_figures(records: DataFrame, output_path: str, checkpoint_path: str, trigger=None) -> StreamingQuery:
+    """Unpacks ticket records and stores the figures of every batch that had any.
+
+    Each batch writes ``records/batch_id=<n>/outcome=accepted`` and ``=rejected`` in
+    one pass, which also observes the offsets and numbers of its records.  They go to
+    ``figures`` with the ``seconds`` from the batch's start until that output was written.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        start, seen = time.perf_counter(), Observation()
+        parsed = rec.parse_ticket_records(batch).select("record_offset", *rec.TICKET_COLUMNS, "record_value", "line").observe(
+            seen, F.min("record_offset").alias("first_offset"), F.max("record_offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("line").isNull()).alias("rejected"))
+        parsed.withColumn("outcome", F.when(F.col("line").isNull(), "rejected").otherwise("accepted")).write.mode(
+            "overwrite").partitionBy("outcome").parquet(f"{output_path}/records/batch_id={batch_id}")
+        figures = seen.get
+        if figures["records"]:
+            row = (batch_id, *(figures[n] for n in FIGURE_SCHEMA.fieldNames()[1:-1]), time.perf_counter() - start)
+            batch.sparkSession.createDataFrame([row], FIGURE_SCHEMA).drop("batch_id").write.mode("overwrite").parquet(
+                f"{output_path}/figures/batch_id={batch_id}")
+
+    return (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def accuracy_figures(scored: DataFrame) -> DataFrame:
     """completed (records with a whole-number location), correct, and their ratio."""
     location = parse_whole(F.col("record_location"), "bigint")

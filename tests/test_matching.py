@@ -2,13 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
 from quarry.jobs import arrivals
 from quarry.sources.topics import stream_folder
 from quarry.streaming.matching import MATCH_SCHEMA, match_notices
 from quarry.streaming.sinks import read_appended, run_to_end
+from tests.batches import append_in_order
 from tests.oracle import assert_matches_sql, rows_of_spark
 
 START = dt.datetime(2026, 7, 1)
@@ -16,15 +14,6 @@ HOUR = dt.timedelta(hours=1)
 TICK = dt.timedelta(microseconds=1)
 
 
-def append_in_order(df, time, folder, files):
-    """Writes the rows as files that follow each other in time."""
-    place = F.ntile(files).over(Window.orderBy(time))
-    numbered = df.withColumn("_file", place).persist()
-    for k in range(1, files + 1):
-        numbered.where(F.col("_file") == k).drop("_file").coalesce(1).write.mode("append").parquet(folder)
-    numbered.unpersist()
-
-
 def run(spark, notices, objects, scratch, name, files):
     folders = [f"{scratch}/{name}-{side}" for side in ("notices", "objects")]
     append_in_order(notices, "publish_time", folders[0], files[0])
