@@ -24,6 +24,21 @@ _LINES = (f"({_LF_BYTES} + CASE WHEN octet_length(content) > 0 AND right(hex(con
 
 COUNT_NEWLINES_PER_OBJECT_SQL = f"SELECT object_path, {_LF_BYTES} AS newline_count FROM bucket_objects"
 
+OBJECT_RANGE_LINE_COUNTS_SQL = """
+WITH r AS (
+  SELECT object_path, octet_length(content) AS size, hex(content) AS digits,
+         unnest(range(0, greatest(octet_length(content), 1), 65536)) AS range_start
+  FROM bucket_objects),
+c AS (
+  SELECT object_path, range_start, least(65536, size - range_start) AS range_bytes,
+         CAST(len(list_filter(regexp_extract_all(substr(digits, 2 * range_start + 1, 131072), '..'), lambda b: b = '0A')) AS BIGINT)
+         AS newline_count
+  FROM r)
+SELECT *, CAST(coalesce(sum(newline_count) OVER (PARTITION BY object_path ORDER BY range_start
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS newlines_before
+FROM c
+"""
+
 COUNT_LINES_PER_OBJECT_SQL = f"SELECT object_path, CAST({_LINES} AS BIGINT) AS line_count FROM bucket_objects"
 
 LINE_COUNT_DISCREPANCIES_SQL = f"""
@@ -150,3 +165,8 @@ def transcode_notification_names(spark: SparkSession, tables_dir: str, quarantin
     columns = ["delivery_id", "message_id", "object_name", "valid"]
     return read_split(spark, path, "valid", columns, notices).unionByName(
         read_split(spark, path, "quarantine", columns, notices))
+
+
+def object_range_line_counts(spark: SparkSession, tables_dir: str, range_bytes: int = ops.RANGE_BYTES) -> DataFrame:
+    """Index the lines of stored objects by byte range, so that a reader can start near any line."""
+    return ops.range_line_counts(read_objects(spark, tables_dir), range_bytes)

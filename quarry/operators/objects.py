@@ -9,13 +9,18 @@ functions: counting needs no shuffle, and line scans are a generator
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.fs as pa_fs
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
     byte_length, ends_with_lf, is_utf8, lf_count, line_count, split_pieces, strip_one_cr, utf8_lenient,
     utf8_or_null,
 )
+from quarry.session import ship_package
 
 CSV_TYPE = "text/csv"
 
@@ -145,3 +150,52 @@ def audit_notices(objects: DataFrame, notices: DataFrame) -> DataFrame:
     return stored.join(named, "object_name", "full").select(
         "object_name", F.coalesce("stored", F.lit(False)).alias("stored"),
         *(F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("notices", "deliveries")), "uploaded_at", "first_notice_at")
+
+
+RANGE_BYTES = 1 << 16
+
+
+def _range_starts(size: Column, range_bytes: int) -> Column:
+    """Where each range of an object begins; an empty object has one, empty range."""
+    return F.sequence(F.lit(0).cast("bigint"), F.greatest(size.cast("bigint") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint"))
+
+
+def _with_lines_before(ranges: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("object_path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.select("object_path", "range_start", "range_bytes", "newline_count",
+                         F.coalesce(F.sum("newline_count").over(earlier), F.lit(0).cast("bigint")).alias("newlines_before"))
+
+
+def range_line_counts(objects: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """LF bytes in each range of each object's content, and before it.
+
+    The ranges of an object are dealt to tasks one by one and counted there, so a
+    large object is shared among workers.
+    """
+    content = F.col("content")
+    cut = F.transform(_range_starts(byte_length(content), range_bytes), lambda start: F.struct(
+        start.alias("range_start"), F.substring(content, start.cast("int") + 1, F.lit(range_bytes)).alias("part")))
+    ranges = objects.select("object_path", F.inline(cut)).repartition("object_path", "range_start")
+    return _with_lines_before(ranges.select(
+        "object_path", "range_start", byte_length(F.col("part")).cast("bigint").alias("range_bytes"), lf_count(F.col("part")).alias("newline_count")))
+
+
+def file_range_line_counts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The same for files given by ``object_path`` and ``size_bytes``; a task reads only the bytes of its ranges.
+
+    Paths are those that ``pyarrow.fs`` can open, such as local files, HDFS and S3.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, start, size in zip(*(batch.column(n).to_pylist() for n in ("object_path", "range_start", "range_bytes"))):
+                system, own = pa_fs.FileSystem.from_uri(path)
+                with system.open_input_file(own) as file:
+                    found.append(file.read_at(size, start).count(b"\n"))
+            yield batch.append_column("newline_count", pa.array(found, pa.int64()))
+
+    starts = files.select("object_path", "size_bytes", F.explode(_range_starts(F.col("size_bytes"), range_bytes)).alias("range_start"))
+    ranges = starts.select("object_path", "range_start", F.least(F.lit(range_bytes).cast("bigint"), F.col("size_bytes") - F.col("range_start")).alias("range_bytes"))
+    ship_package(files.sparkSession)
+    return _with_lines_before(ranges.repartition("object_path", "range_start").mapInArrow(
+        count, "object_path string, range_start bigint, range_bytes bigint, newline_count bigint"))

@@ -139,3 +139,25 @@ def test_invalid_notice_names_are_quarantined(spark, sf01, scratch):
     want = notices.where(~F.is_valid_utf8(F.col("data").cast("string"))).select("delivery_id", "data")
     assert want.count() > 0
     assert kept.select("delivery_id", "data").exceptAll(want).count() == want.exceptAll(kept.select("delivery_id", "data")).count() == 0
+
+
+def test_range_counts_match_sql(spark, sf01, odd):
+    for tables in (sf01, odd):
+        assert_matches_sql(jobs.object_range_line_counts(spark, tables), jobs.OBJECT_RANGE_LINE_COUNTS_SQL, tables)
+
+
+def test_ranges_of_objects_and_files_equal_brute_force(spark, scratch):
+    # Made up for this test: invalid UTF-8, characters cut by a range's edge, line feeds at the edges, and an empty object.
+    contents = {"a": "é\n".encode() * 40, "b": b"\n" * 21, "c": b"\xff\r\n" * 7 + b"x", "d": b"", "e": b"0123456789", "f": b"\n"}
+    want = set()
+    for name, content in contents.items():
+        for start in range(0, max(len(content), 1), 10):
+            part = content[start:start + 10]
+            want.add((name, start, len(part), part.count(b"\n"), content[:start].count(b"\n")))
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(content)
+    objects = spark.createDataFrame([(n, bytearray(c)) for n, c in contents.items()], "object_path string, content binary")
+    assert {tuple(r) for r in ops.range_line_counts(objects, 10).collect()} == want
+    files = read_object_files(spark, scratch).select("object_path", "size_bytes")
+    found = ops.file_range_line_counts(files, 10).collect()
+    assert {(r[0].rsplit("/", 1)[1], *r[1:]) for r in found} == want
