@@ -8,24 +8,32 @@ grid point) pass through the driver.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import (
+    LogisticRegressionModel, MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.images import is_valid_image
+from quarry.functions.images import PIXELS, is_valid_image, shift
 from quarry.functions.numbers import strip_blanks
 from quarry.operators.tickets import STREET_CODES, model_columns
 from quarry.plans import features as feat
 from quarry.plans import training as tr
-from quarry.plans.inference import batch_classifier, linear_scorer_factory
+from quarry.plans.inference import batch_classifier, linear_scorer_factory, network_scorer_factory
 from quarry.session import new_work_path, ship_package
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 SEED = 42
+LARGEST_PIXEL = 255.0
+#: Pixels down and to the right by which held-out images are moved.
+SHIFTS = {"none": (0, 0), "up": (-2, 0), "down": (2, 0), "left": (0, -2), "right": (0, 2)}
 
 
 def _save(model, path: str, overwrite: bool) -> None:
@@ -289,11 +297,57 @@ def digit_classifier_training(spark: SparkSession, tables_dir: str, model_path:
                                           "iterations int, final_loss double")
 
 
+def train_digit_network(train: DataFrame, hidden: tuple[int, ...] = (64,), max_iter: int = 100) -> MultilayerPerceptronClassificationModel:
+    """A network with hidden layers, fitted by back-propagation on ``features`` with values of 0 to 1."""
+    return MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[PIXELS, *hidden, 10], maxIter=max_iter,
+                                          seed=SEED).fit(train)
+
+
+def _shifted_copies(rows: DataFrame, shifts: dict[str, tuple[int, int]]) -> DataFrame:
+    """Every image moved in each of the named ways, as ``shift`` and ``features``."""
+    copies = F.array(*(F.struct(F.lit(name).alias("shift"), shift(F.col("image"), *by).alias("pixels")) for name, by in shifts.items()))
+    scaled = F.transform("pixels", lambda p: p / LARGEST_PIXEL)
+    return rows.select("label", F.inline(copies)).select("label", "shift", array_to_vector(scaled).alias("features"))
+
+
+def digit_network_training(spark: SparkSession, tables_dir: str, model_path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Train a digit network and a linear classifier, and compare them on held-out images moved by two pixels.
+
+    Both learn from the same training images and their moved copies.  The network is
+    saved for ``score_images``, with its loss per iteration beside it as ``<model_path>_loss``.
+    """
+    rows = _digit_rows(read_table(spark, tables_dir, "digit_images")).withColumn("part", feat.train_test_part(F.col("image_id"), SEED))
+    moves = {str(by): by for by in product((-2, 0, 2), repeat=2)}  # also diagonal ones
+    train = _shifted_copies(rows.where(F.col("part") == "train"), moves).repartition(spark.sparkContext.defaultParallelism).persist()
+    try:
+        network = train_digit_network(train)
+        linear = tr.LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=0.001, maxIter=100).fit(train)
+    finally:
+        train.unpersist()
+    path = model_path or new_work_path(spark, "digit-network")
+    _save(network, path, overwrite)
+    history = [(i, float(v)) for i, v in enumerate(network.summary().objectiveHistory)]
+    write_table(spark.createDataFrame(history, "iteration int, loss double").coalesce(1), path + "_loss", overwrite)
+    scored = _shifted_copies(rows.where(F.col("part") == "test"), SHIFTS)
+    for name, model in (("network", network), ("linear", linear)):
+        scored = model.transform(scored).select(
+            *scored.columns, (F.col("prediction") == F.col("label")).cast("double").alias(name))
+    found = scored.groupBy("shift").agg(F.count("*").alias("images"), F.avg("network").alias("network_accuracy"),
+                                        F.avg("linear").alias("linear_accuracy"))
+    every = spark.createDataFrame([(name,) for name in SHIFTS], "shift string")
+    return every.join(found, "shift", "left").select(
+        "shift", F.coalesce("images", F.lit(0).cast("bigint")).alias("images"), "network_accuracy", "linear_accuracy")
+
+
 def score_images(spark: SparkSession, images: DataFrame, model_path: str, batch_size: int = 64) -> DataFrame:
-    """Score every valid image with a saved digit model, in batches, as ``struct<class: bigint>``."""
+    """Score every valid image with a saved digit model, linear or network, in batches, as ``struct<class: bigint>``."""
     ship_package(spark)
-    model = LogisticRegressionModel.load(model_path)
-    factory = linear_scorer_factory(spark, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    if DefaultParamsReader.loadMetadata(model_path, spark)["class"].endswith("MultilayerPerceptronClassificationModel"):
+        network = MultilayerPerceptronClassificationModel.load(model_path)
+        factory = network_scorer_factory(spark, list(network.getLayers()), network.weights.toArray(), 1 / LARGEST_PIXEL)
+    else:
+        model = LogisticRegressionModel.load(model_path)
+        factory = linear_scorer_factory(spark, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     predict = batch_classifier(factory, batch_size)
     valid = images.where(is_valid_image(F.col("image")))
     return valid.select("image_id", "label", predict(F.col("image")).alias("prediction"))

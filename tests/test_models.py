@@ -5,6 +5,8 @@ import sys
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quarry.jobs import models
@@ -199,3 +201,18 @@ def test_scoring_batches_are_full_but_the_last(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r["n"]: r["count"] for r in sizes} == {64: 192, 8: 8}
+
+
+def test_network_beats_the_linear_model_on_moved_digits(spark, sf01, scratch):
+    found = {r["shift"]: r for r in models.digit_network_training(spark, sf01, f"{scratch}/network").collect()}
+    assert set(found) == set(models.SHIFTS) and len({r.images for r in found.values()}) == 1
+    network, linear = (sum(r[f"{kind}_accuracy"] for name, r in found.items() if name != "none") / 4 for kind in ("network", "linear"))
+    assert network >= 0.9 and network >= linear
+    loss = [r.loss for r in spark.read.parquet(f"{scratch}/network_loss").orderBy("iteration").collect()]
+    assert loss[-1] < loss[0] and len(loss) > 10
+    images = spark.read.parquet(f"{sf01}/digit_images.parquet")
+    scored = models.score_images(spark, images, f"{scratch}/network")
+    own = MultilayerPerceptronClassificationModel.load(f"{scratch}/network").transform(
+        images.where("size(image) = 784").select("image_id", array_to_vector(F.transform("image", lambda p: p / 255)).alias("features")))
+    both = scored.join(own, "image_id")
+    assert both.count() == scored.count() == both.where(F.col("prediction.class") == own["prediction"]).count()
