@@ -214,5 +214,5 @@ def test_network_beats_the_linear_model_on_moved_digits(spark, sf01, scratch):
     scored = models.score_images(spark, images, f"{scratch}/network")
     own = MultilayerPerceptronClassificationModel.load(f"{scratch}/network").transform(
         images.where("size(image) = 784").select("image_id", array_to_vector(F.transform("image", lambda p: p / 255)).alias("features")))
-    both = scored.join(own, "image_id")
-    assert both.count() == scored.count() == both.where(F.col("prediction.class") == own["prediction"]).count()
+    both = scored.join(own.select("image_id", F.col("prediction").alias("own")), "image_id")
+    assert both.count() == scored.count() == both.where("prediction.class = own").count()
