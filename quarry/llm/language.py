@@ -16,7 +16,9 @@ from quarry.llm.blocks import keep_rows, map_arrow, number_texts, segment_sums,
 
 #: Longest character n-gram that an unseen word is looked up by.
 LONGEST = 5
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and Roman numerals, which regular expressions take for word signs but not for digits.
+_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -67,9 +67,9 @@ def nearest_by_inner_product(spark: SparkSession, table: DataFrame, is_query: Co
 
     Components x become floor(``scale`` * x), so scores are exact integers while
     their sums stay below 2**53.  Returns ``query_id``, ``rank`` (from 1), ``key`` and
-    ``score``; equal scores go to the smaller key.  Vectors that are NULL or empty,
-    or hold NULL or a value that is not finite, take no part.  Shorter vectors
-    count as filled up with zeros.  Keys are integers; of repeated keys no row is a
+    ``score``; equal scores go to the smaller key.  Vectors that are NULL, or hold
+    NULL or a value that is not finite, take no part.  Shorter vectors count as
+    filled up with zeros, so an empty one scores 0.  Keys are integers; of repeated keys no row is a
     candidate of its own key.  Queries and candidates meet block by block, so a task
     holds one block of each.
     """
@@ -77,7 +77,7 @@ def nearest_by_inner_product(spark: SparkSession, table: DataFrame, is_query: Co
     doubles = F.transform(F.col("v"), lambda x: F.floor(x.cast("double") * scale).cast("double"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
     table.select(table[key].cast("long").alias("id"), table[vector].alias("v"), is_query.alias("query")).where(
-        F.col("v").isNotNull() & (F.size("v") > 0) & F.coalesce(usable, F.lit(False))).select(
+        F.col("v").isNotNull() & F.coalesce(usable, F.lit(False))).select(
         "id", doubles.alias("v"), F.coalesce("query", F.lit(False)).alias("query")).write.parquet(path)
     rows = spark.read.parquet(path)
     count, asked, width = rows.agg(F.count("*"), F.count_if("query"), F.max(F.size("v"))).first()

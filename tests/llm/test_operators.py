@@ -165,7 +165,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     odd = {450: None, 451: [], 452: [1.0, None], 453: [float("nan")] * 8, 454: [float("inf")] * 8, 460: [2.0, 2.0]}
     table = spark.createDataFrame(list((vectors | odd).items()), "vec_id long, embedding array<double>")
     found = nearest_by_inner_product(spark, table, F.col("vec_id") % 10 == 0).collect()
-    whole = {k: np.floor(256 * np.array([*v, *[0.0] * (8 - len(v))])) for k, v in (vectors | {460: odd[460]}).items()}
+    whole = {k: np.floor(256 * np.array([*v, *[0.0] * (8 - len(v))])) for k, v in (vectors | {451: [], 460: odd[460]}).items()}
     want = []
     for q in (k for k in whole if k % 10 == 0):
         best = sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q)[:5]
@@ -221,8 +221,8 @@ def test_language_of_held_out_texts(spark, sf01):
     found = jobs.document_languages(spark, sf01).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     model = fit_languages(docs)
-    odd = by_key(identify_languages(documents(spark, [None, "", "12 ?!", "the and of"]), model))
-    assert [odd[k]["lang_pred"] for k in range(4)] == ["und", "und", "und", "en"]
+    odd = by_key(identify_languages(documents(spark, [None, "", "12 ?!", "the and of", "½ ² Ⅷ ٣"]), model))
+    assert [odd[k]["lang_pred"] for k in range(5)] == ["und", "und", "und", "en", "und"]
     assert [r["doc_id"] for r in keep_identified(documents(spark, [None, "12", "the"]), model).collect()] == [2]
     nothing = fit_languages(docs.where("false"))
     assert by_key(identify_languages(documents(spark, ["the"]), nothing))[0]["lang_pred"] == "und"
