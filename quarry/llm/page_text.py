@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from html import unescape
 
 import numpy as np
@@ -19,22 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import map_arrow, text_blocks
-from quarry.llm.labelled_pages import LABELLED_PAGES
+from quarry.llm.labelled_pages import labelled_pages
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
-                  re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-#: An unquoted value takes the slash after it, so ``<svg class=icon/>`` is not closed.
-_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"']*/\Z""")
+_TAG_START = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: What ends a tag, or starts a quoted value in which ``>`` ends nothing.
+_TAG_MARK = re.compile(r""">|=\s*(["'])""")
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements whose content is no markup: it goes on to their end tag, or to the end of the page.
-_RAW_ENDS = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.IGNORECASE) for name in "script style title textarea iframe".split()}
+_RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in "script style title textarea iframe".split()}
 #: Other elements whose content is never text of the page.  Without an end tag of their own they hide nothing.
 HIDDEN = frozenset("template noscript svg select object".split())
 #: Elements that start and end a text block.
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-#: Elements that an opening tag of the same kind closes.
-_SIBLINGS = frozenset("p li dt dd tr td th".split())
+#: Elements that an opening tag of the same kind closes, unless one of these was opened in between.
+_SIBLINGS = {"p": ("td", "li", "div"), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",), "th": ("table",)}
 #: What class words say about a part of a page.
 ROLES = {
     "article": "article content entry main post story body text",
@@ -51,42 +49,80 @@ _ROLE_OF = {word: role for role, words in ROLES.items() for word in words.split(
 
 @dataclass
 class Block:
-    """Text of a leaf block, its ancestors, the share of linked signs, and its label where the page has one."""
+    """Text of a leaf block, what its ancestors are, the share of linked signs, and its label where the page has one."""
 
-    path: tuple[str, ...]
+    path: frozenset[str]
+    leaf: str
     text: str
     linked: float
     main: bool
 
 
-@cache
-def _described(name: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The tag and the roles that its class words name; whether the tag is labelled as main text."""
+def _roles(attributes: str) -> list[str]:
+    """The roles that class words name; an article's comments or adverts are no article."""
+    if not attributes:
+        return []
     words = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    roles = sorted({_ROLE_OF[w] for w in re.split(r"[^a-z]+", words) if w in _ROLE_OF})
-    return (name, *(f".{r}" for r in roles)), "data-main" in attributes
+    found = {_ROLE_OF[w] for w in re.split(r"[^a-z]+", words) if w in _ROLE_OF}
+    return sorted(found - {"article"} or found)
+
+
+def _tag_end(html: str, at: int, endless: set[int]) -> int:
+    """The place after the tag whose attributes start at ``at``, or -1 if a quoted value never ends.
+
+    ``endless`` collects the values after which no tag ends, so that no part of a page is searched again and again.
+    """
+    values = []
+    while mark := _TAG_MARK.search(html, at):
+        if not mark.group(1):
+            return mark.end()
+        if mark.end() in endless:
+            break
+        values.append(mark.end())
+        at = html.find(mark.group(1), mark.end()) + 1
+        if not at:
+            break
+    endless.update(values)
+    return -1
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a slash ends the tag; an unquoted value takes the slash after it, so ``<svg class=icon/>`` is not closed."""
+    if not attributes.endswith("/"):
+        return False
+    *before, last = attributes.split()
+    return '"' in last or "'" in last or not ("=" in last or (before and before[-1].endswith("=")))
 
 
 def _tags(html: str) -> list[tuple[int, int, str, bool, str]]:
     """Where each tag starts and what follows it starts, its name, whether it closes, and its attributes.
 
     Comments have no name.  Raw elements are one tag with their content, and hidden
-    ones that have an end tag are too.  Only ``svg``, ``math`` and what is in them can close themselves.
+    ones that have an end tag are too.  Only ``svg``, ``math`` and what is in them can
+    close themselves.  A tag that the end of the page cuts off lasts to the end.
     """
     tags, at, drawings = [], 0, 0
+    endless: set[int] = set()
     unclosed: dict[str, list[int]] = {name: [] for name in HIDDEN}
-    while found := _TAG.search(html, at):
-        at = found.end()
-        closes, name, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
-        name = (name or "").lower()
+    while found := _TAG_START.search(html, at):
+        start, inside = found.span()
+        closes, name = bool(found.group(2)), (found.group(3) or "").lower()
+        if found.group(1):
+            at = html.find("-->", start + 2) + 3
+            at = at if at > 2 else len(html)
+            tags.append((start, at, "", False, ""))
+            continue
+        at = _tag_end(html, inside, endless) if name else -1
+        if at < 0:
+            at = html.find(">", inside) + 1 or len(html) + 1
+        attributes = html[inside:at - 1]
         drawing = name in ("svg", "math")
-        alone = (drawing or drawings > 0) and attributes.endswith("/") and not _SLASH_IN_VALUE.search(attributes) if name else False
+        alone = (drawing or drawings > 0) and _closes_itself(attributes)
         if drawing and not alone:
             drawings = max(0, drawings - 1) if closes else drawings + 1
-        start = found.start()
         if name in _RAW_ENDS and not closes and not alone:
             end = _RAW_ENDS[name].search(html, at)
-            at = end.end() if end else len(html)
+            at = html.find(">", end.end()) + 1 or len(html) if end else len(html)
         elif name in HIDDEN and closes and unclosed[name]:
             first = unclosed[name].pop()
             start = tags[first][0]
@@ -96,17 +132,47 @@ def _tags(html: str) -> list[tuple[int, int, str, bool, str]]:
                     places.pop()
         elif name in HIDDEN and not closes and not alone:
             unclosed[name].append(len(tags))
-        tags.append((start, at, name, bool(closes), attributes))
+        tags.append((start, at, name, closes, attributes))
     return tags
 
 
+class _OpenElements:
+    """The open block elements, each with what it and its ancestors are; every step takes the same time at any depth."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+        self.places: dict[str, list[int]] = {name: [] for name in BLOCKS}
+
+    def open(self, name: str, attributes: str) -> None:
+        _, path, main = self.stack[-1]
+        own = {f"in {name}"}
+        if name not in ("html", "body"):
+            roles = _roles(attributes)
+            own.update(f"in .{r}" for r in roles)
+            if roles:
+                path = frozenset(x for x in path if not x.startswith("near "))
+                own.update(f"near .{r}" for r in roles)
+        self.places[name].append(len(self.stack))
+        self.stack.append((name, path if own <= path else path | own, main or "data-main" in attributes))
+
+    def close(self, name: str) -> None:
+        """Closes the innermost such element and all in it, if it is open and none of its containers was opened in it."""
+        place = self._last(name)
+        if place and all(place > self._last(other) for other in _SIBLINGS.get(name, ())):
+            while len(self.stack) > place:
+                self.places[self.stack.pop()[0]].pop()
+
+    def _last(self, name: str) -> int:
+        return self.places[name][-1] if self.places[name] else 0
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space made single.
 
     Tags may be unclosed or badly nested.  Empty blocks are left out.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
+    opened = _OpenElements()
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -114,8 +180,8 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            path = tuple(x for _, own, _ in stack for x in own)
-            blocks.append(Block(path, text, min(1.0, linked / len(text)), any(m for *_, m in stack)))
+            name, path, main = opened.stack[-1]
+            blocks.append(Block(path, name, text, min(1.0, linked / len(text)), main))
         parts.clear()
         linked = 0
 
@@ -132,73 +198,69 @@ def leaf_blocks(html: str) -> list[Block]:
             end_block()
             links = 0
             if closes or name in _SIBLINGS:
-                limit = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-                inner = {"li": ("ul", "ol"), "tr": ("table",), "td": ("table",), "th": ("table",), "p": ("td", "li", "div")}
-                if limit is not None and (closes or not any(s[0] in inner.get(name, ()) for s in stack[limit + 1:])):
-                    del stack[limit:]
-            elif stack and stack[-1][0] == "p":
-                stack.pop()
+                opened.close(name)
+            elif opened.stack[-1][0] == "p":
+                opened.close("p")
             if not closes and name != "hr":
-                path, main = _described(name, attributes)
-                stack.append((name, path, main))
+                opened.open(name, attributes)
     parts.append(html[at:])
     end_block()
     return blocks
 
 
-def _text_features(block: Block) -> tuple[str, ...]:
+def _features(block: Block) -> set[str]:
     length = len(block.text)
-    return (
+    return {
+        *block.path, f"leaf {block.leaf}",
         "long" if length > 200 else "medium" if length > 60 else "short",
         "links" if block.linked > 0.5 else "some links" if block.linked > 0.1 else "no links",
         "sentence" if block.text[-1] in ".!?…\"'”»)" else "no sentence",
-        *(["rights"] if "©" in block.text or "all rights" in block.text.lower() else ()))
-
-
-@cache
-def _path_features(path: tuple[str, ...]) -> tuple[str, ...]:
-    return (*{f"in {x}" for x in path}, f"leaf {next((x for x in reversed(path) if x[0] != '.'), '')}")
+        "rights" if "©" in block.text or "all rights" in block.text.lower() else "no rights"}
 
 
 class BlockField:
-    """The field: weights of features for main text, and of the four transitions."""
-
-    def __init__(self, pages: Iterable[list[Block]], steps: int = 300, ridge: float = 0.02) -> None:
-        sequences = [([(*_path_features(b.path), *_text_features(b)) for b in page], [int(b.main) for b in page]) for page in pages]
-        names = sorted({f for features, _ in sequences for own in features for f in own})
-        self._number = {f: k for k, f in enumerate(names)}
-        self.weights, self.moves = np.zeros(len(names) + 1), np.zeros((2, 2))
-        coded = [(np.array([[f in own for f in names] + [True] for own in features], float), np.array(labels))
-                 for features, labels in sequences if labels]
-        total = sum(len(labels) for _, labels in coded)
-        speed = [np.zeros_like(self.weights), np.zeros_like(self.moves)]
-        for _ in range(steps):
-            slopes = [-ridge * self.weights * total / 10, -ridge * self.moves * total / 10]
-            for table, labels in coded:
-                single, pairs = self._expected(table @ self.weights)
-                slopes[0] += table.T @ (labels - single)
-                slopes[1] -= pairs
-                np.add.at(slopes[1], (labels[:-1], labels[1:]), 1)
-            for k, value in enumerate((self.weights, self.moves)):
-                speed[k] = 0.8 * speed[k] + slopes[k] / total
+    """The field: weights of features for main text, and of the four transitions (from, to; 1 is main text)."""
+
+    def __init__(self, pages: Iterable[list[Block]], steps: int = 1500, ridge: float = 0.00003) -> None:
+        pages = [page for page in pages if page]
+        features = [[_features(b) for b in page] for page in pages]
+        names = sorted({f for page in features for own in page for f in own})
+        shape = len(pages), max(map(len, pages), default=0)
+        table, labels, real = np.zeros((*shape, len(names) + 1)), np.zeros(shape, int), np.zeros(shape, bool)
+        for row, page in enumerate(pages):
+            real[row, :len(page)] = True
+            labels[row, :len(page)] = [b.main for b in page]
+            table[row, :len(page)] = [[*(f in own for f in names), True] for own in features[row]]
+        weights, self.moves = np.zeros(len(names) + 1), np.zeros((2, 2))
+        known = np.zeros((2, 2))
+        np.add.at(known, (labels[:, :-1][real[:, 1:]], labels[:, 1:][real[:, 1:]]), 1)
+        speed = [np.zeros_like(weights), np.zeros_like(self.moves)]
+        for _ in range(steps if pages else 0):
+            single, pairs = self.expected(table @ weights, real, self.moves)
+            slopes = np.tensordot((labels - single) * real, table, 2), known - pairs
+            for k, value in enumerate((weights, self.moves)):
+                speed[k] = 0.8 * speed[k] + slopes[k] / real.sum() - ridge * value
                 value += speed[k]
-        self._path = cache(lambda path: float(self.weights[-1] + sum(self._weight(f) for f in _path_features(path))))
-        self._text = cache(lambda features: float(sum(map(self._weight, features))))
+        self.weights = dict(zip([*names, ""], weights.tolist()))
 
-    def _weight(self, feature: str) -> float:
-        return self.weights[self._number[feature]] if feature in self._number else 0.0
+    @staticmethod
+    def expected(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of main text per page and block, and expected transitions, by forward and backward sums.
 
-    def _expected(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of main text per block, and expected transitions, by forward and backward sums."""
-        emitted = np.stack([np.zeros(len(scores)), scores], 1)
+        ``real`` marks the blocks of each page; those after its end change nothing.
+        """
+        emitted = np.stack([np.zeros_like(scores), scores], 2)
         forward, backward = emitted.copy(), np.zeros_like(emitted)
-        for k in range(1, len(scores)):
-            forward[k] += np.logaddexp(*(forward[k - 1][:, None] + self.moves))
-        for k in range(len(scores) - 2, -1, -1):
-            backward[k] = np.logaddexp(*(self.moves + emitted[k + 1] + backward[k + 1]).T)
-        whole = np.logaddexp(*forward[-1])
-        pairs = np.exp(forward[:-1, :, None] + self.moves + (emitted + backward)[1:, None, :] - whole).sum(0)
-        return np.exp((forward + backward)[:, 1] - whole), pairs
+        for k in range(1, scores.shape[1]):
+            step = emitted[:, k] + np.logaddexp(*(forward[:, k - 1, i, None] + moves[i] for i in (0, 1)))
+            forward[:, k] = np.where(real[:, k, None], step, forward[:, k - 1])
+        for k in range(scores.shape[1] - 2, -1, -1):
+            after = emitted[:, k + 1] + backward[:, k + 1]
+            step = np.logaddexp(*(moves[:, j] + after[:, j, None] for j in (0, 1)))
+            backward[:, k] = np.where(real[:, k + 1, None], step, 0)
+        whole = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])[:, None]
+        pairs = np.exp(forward[:, :-1, :, None] + moves + (emitted + backward)[:, 1:, None, :] - whole[..., None, None])
+        return np.exp((forward + backward)[..., 1] - whole) * real, pairs[real[:, 1:]].sum(0)
 
     def main_blocks(self, blocks: list[Block]) -> list[Block]:
         """The blocks that the likeliest sequence of labels marks as main text."""
@@ -206,7 +268,7 @@ class BlockField:
         other = main = 0.0
         back = []
         for k, block in enumerate(blocks):
-            score = self._path(block.path) + self._text(_text_features(block))
+            score = self.weights[""] + sum(self.weights.get(f, 0.0) for f in _features(block))
             if k:
                 back.append((main + ba > other + aa, main + bb >= other + ab))
                 other, main = max(other + aa, main + ba), max(other + ab, main + bb)
@@ -220,20 +282,19 @@ class BlockField:
         return chosen[::-1]
 
 
-def extract_main_text(pages: DataFrame, labelled: Iterable[str] = LABELLED_PAGES, key: str = "page_id", html: str = "html",
+def extract_main_text(pages: DataFrame, labelled: Iterable[str] | None = None, key: str = "page_id", html: str = "html",
                       carry: str | None = None) -> DataFrame:
     """``key`` and the main ``text`` of every page: its blocks in order, one to a line.
 
     The text column ``carry`` is passed on unchanged if given.
 
     ``labelled`` are the pages to train on, with ``data-main`` on the elements that
-    hold main text.  NULL, an empty page and a page without main text give an empty
+    hold main text; by default they are made-up pages of common layouts.  NULL, an empty page and a page without main text give an empty
     text.  Repeated rows each give a row, and other columns are ignored.
     """
-    labelled = list(labelled)
+    model = BlockField(map(leaf_blocks, labelled_pages() if labelled is None else labelled))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = BlockField(leaf_blocks(page) for page in labelled)
         for block in text_blocks(batches, "html"):
             texts = ["\n".join(b.text for b in model.main_blocks(leaf_blocks(page or ""))) for page in block.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([block.column("key"), block.column("carried"), pa.array(texts, pa.string())],
