@@ -157,5 +157,5 @@ def balanced_shards(spark: SparkSession, docs: DataFrame, shards: int = 40, key:
         "slot": (F.col("place") + F.element_at(_longs(first_slot), F.col("range") + 1)).cast("long")}
     # The places are a step of their own: beside them, sizes and checksums would be taken before the exchange, not from the shards' texts.
     return rows.withColumn("range", _range_number(cuts)).withColumn("place", place).select(
-        *(F.col("row").getField(name).alias(name) for name in docs.columns if name not in added),
+        *(F.col("row").getField(name).alias(name) for name in docs.columns if name.lower() not in added),
         *(value.alias(name) for name, value in added.items()))

@@ -237,7 +237,7 @@ def decode_documents(spark: SparkSession, encoded: DataFrame, tokenizer_path: st
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
-    others = [name for name in encoded.columns if name not in (ids, text)]
+    others = [name for name in encoded.columns if name.lower() not in (ids.lower(), text.lower())]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(spec.value)

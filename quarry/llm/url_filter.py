@@ -67,10 +67,10 @@ class DigestTable:
         return found
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every rule that could fit: the host and its parent domains, with each path start of a rule's length."""
+def _candidates(host: str, path: str, lengths: list[int], most_labels: int) -> list[str]:
+    """Every rule that could fit: the host and its parent domains of up to ``most_labels``, with each path start of a rule's length."""
     starts = [path[:n] for n in lengths if n <= len(path)]
-    labels = host.split(".")
+    labels = host.rsplit(".", most_labels)[-most_labels:]
     return [".".join(labels[k:]) + start for k in range(len(labels)) for start in starts]
 
 
@@ -90,13 +90,15 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: dict[str, str], def
     for path in DigestTable.write(rules, os.path.realpath(folder), name):
         spark.sparkContext.addFile(path)  # each executor fetches its own copy, new ones too
 
+    most_labels = max((split_rule(rule)[0].count(".") + 1 for rule in rules), default=1)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = DigestTable(SparkFiles.getRootDirectory(), name)
         lengths = table.path_lengths.tolist()
         for block in text_blocks(batches, "path"):
             keys, owners = [], []
             for row, (host, path) in enumerate(zip(block.column("host").to_pylist(), block.column("path").to_pylist())):
-                own = _candidates(host, path, lengths) if host else []
+                own = _candidates(host, path, lengths, most_labels) if host else []
                 keys += own
                 owners += [row] * len(own)
             best: dict[int, tuple[str, str]] = {}
