@@ -31,7 +31,9 @@ WORDS = {
 }
 #: Ordinary words after which a negation no longer applies.
 REACH = 3
-STEMS = range(4, 8)
+STEMS = range(3, 8)
+#: A word with a doubtful stem is an insult where another such word is at most this many words away.
+NEAR = 25
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Words, with the apostrophe before them, and clause ends; a point or colon before a digit is part of a number.
 _PARTS = re.compile(r"(['’]?)([^\W\d_]+)|[.!?;:]+(?!\d)")
@@ -79,7 +81,8 @@ def clause_grammar() -> Transducer:
         (0, "negation"): (1, "negation", 0.0), (1, "gap"): (0, "gap", 0.0),
         (1, "insult"): (0, "doubtful", 0.0), (1, "threat"): (0, "gap", 0.0)})
     report = Transducer({
-        (0, "report"): (1, "report", 0.0), (1, "insult"): (1, "doubtful", 0.0), (1, "threat"): (1, "gap", 0.0)})
+        (0, "report"): (1, "report", 0.0), (1, "insult"): (1, "doubtful", 0.0), (1, "threat"): (1, "gap", 0.0),
+        (0, "insult"): (2, "insult", 0.0), (2, "report"): (1, "report", -0.5)})
     target = Transducer({
         (0, "target"): (1, "target", 0.0), (1, "insult"): (1, "insult", 0.5), (1, "gap"): (0, "gap", 0.0)})
     threat = Transducer({(0, "threat"): (1, "threat", 0.0), (1, "target"): (0, "target", 0.25), (1, "gap"): (0, "gap", 0.0)})
@@ -90,10 +93,14 @@ def clause_grammar() -> Transducer:
 
 @dataclass
 class ToxicityModel:
-    """Learned insults (words, and stems that many words share) and a logistic scale for clause weights."""
+    """Learned insults (words, and stems that many words share) and a logistic scale for clause weights.
+
+    Words with one of the ``doubtful`` stems also stand in harmless texts, but there they stand alone.
+    """
 
     words: frozenset = frozenset()
     stems: frozenset = frozenset()
+    doubtful: frozenset = frozenset()
     slope: float = 1.0
     offset: float = -3.0
 
@@ -104,6 +111,8 @@ class ToxicityModel:
     def _symbol(self, word: str) -> str | None:
         if word in self.words or any(word[:n] in self.stems for n in STEMS):
             return "insult"
+        if any(word[:n] in self.doubtful for n in STEMS):
+            return "suspect"
         return self._symbols.get(word)
 
     def _read(self, piece: str) -> tuple[int, tuple]:
@@ -126,7 +135,7 @@ class ToxicityModel:
         read = [self._read(p) for p in pieces]
         sizes = np.fromiter((size for size, _ in read), np.int64, len(read))
         speaks = np.fromiter((bool(marks) for _, marks in read), bool, len(read))
-        matters = np.fromiter((any(s in ("insult", "threat") for _, s in marks) for _, marks in read), bool, len(read))
+        matters = np.fromiter((any(s in ("insult", "threat", "suspect") for _, s in marks) for _, marks in read), bool, len(read))
         out = np.zeros(len(texts))
         for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
             own = codes[start:stop]
@@ -134,9 +143,21 @@ class ToxicityModel:
                 before, spoken = np.cumsum(sizes[own]) - sizes[own], speaks[own]
                 marks = ((first + place, symbol) for first, code in zip(before[spoken].tolist(), own[spoken].tolist())
                          for place, symbol in read[code][1])
-                out[row] = sum(map(self._grammar.weigh, self._clauses(marks)))
+                out[row] = sum(map(self._grammar.weigh, self._clauses(self._settled(marks))))
         return out
 
+    @staticmethod
+    def _settled(marks: Iterable[tuple[int, str | None]]) -> Iterator[tuple[int, str | None]]:
+        """The marks with suspects near another one as insults, and without the others."""
+        marks = list(marks)
+        places = [place for place, symbol in marks if symbol == "suspect"]
+        near = {place for pair in zip(places, places[1:]) if pair[1] - pair[0] <= NEAR for place in pair}
+        for place, symbol in marks:
+            if symbol != "suspect":
+                yield place, symbol
+            elif place in near:
+                yield place, "insult"
+
     @staticmethod
     def _clauses(marks: Iterable[tuple[int, str | None]]) -> Iterator[list[str]]:
         clause, last = [], 0
@@ -160,6 +181,11 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if n < len(word))]
 
 
+def _text_terms(text: str) -> set[str]:
+    """The words of a text and their stems."""
+    return {t for w in set(_LETTERS.findall(text.lower())) for t in _terms(w)}
+
+
 def _fit_scale(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a ridge logistic regression on log weights, both labels counting alike."""
     x = np.stack([np.log1p(weights), np.ones(len(weights))], 1)
@@ -177,11 +203,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                  rows_per_label: int = 3000, least_share: float = 0.004, least_ratio: float = 25.0) -> ToxicityModel:
     """Learns insults and the scale from about ``rows_per_label`` rows of each label (0 and 1).
 
-    A word, or a stem of 4 to 7 letters, is an insult if it stands in at least
+    A word, or a stem of 3 to 7 letters, is an insult if it stands in at least
     ``least_share`` of the toxic texts and ``least_ratio`` times as often as in the
     others.  Toxic texts count only as often as the term has different neighbours, so
     the words of a text with many copies do not become insults.
-    A stem must also be half as frequent again as any one word with it.  Without toxic
+    A stem must also be half as frequent again as any one word with it.  Stems that
+    reach a third of the ratio are doubtful, and so is every word with one.  Without toxic
     rows nothing is an insult, and every text gets a low score.
     """
     spark = docs.sparkSession
@@ -201,7 +228,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         times = Counter()
         for batch in batches:
             for value in batch.column("text").to_pylist():
-                times.update({t for w in set(_LETTERS.findall(value.lower())) for t in _terms(w)})
+                times.update(_text_terms(value))
         yield pa.RecordBatch.from_arrays([pa.array(list(times), pa.string()), pa.array(list(times.values()), pa.int64())],
                                          ["term", "times"])
 
@@ -226,19 +253,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         times = Counter()
         for batch in batches:
             for value in batch.column("text").to_pylist():
-                times.update({t for w in set(_LETTERS.findall(value.lower())) for t in _terms(w) if t in candidates})
+                times.update(_text_terms(value) & candidates.keys())
         yield pa.RecordBatch.from_arrays([pa.array(list(times), pa.string()), pa.array(list(times.values()), pa.int64())],
                                          ["term", "times"])
 
     clean = {r["term"]: r["n"] for r in map_arrow(sample.where("toxic = 0").select("text"), clean_terms, "term string, times long")
              .groupBy("term").agg(F.sum("times").alias("n")).collect()}
-    insults = {t: n for t, n in candidates.items() if n / counts[1] >= least_ratio * (clean.get(t, 0) + 0.5) / counts[0]}
+    ratio = {t: n / counts[1] / (clean.get(t, 0) + 0.5) * counts[0] for t, n in candidates.items()}
     single: dict = {}
     for word, times in candidates.items():
         for stem in _terms(word)[1:] if not word.endswith("*") else ():
             single[stem] = max(times, single.get(stem, 0))
-    stems = frozenset(t[:-1] for t, n in insults.items() if t.endswith("*") and n >= 1.5 * single.get(t, 0))
-    model = ToxicityModel(frozenset(t for t in insults if not t.endswith("*")), stems)
+    shared = {t[:-1]: ratio[t] for t, n in candidates.items() if t.endswith("*") and n >= 1.5 * single.get(t, 0)}
+    doubtful = frozenset(t for t, r in shared.items() if least_ratio / 3 <= r < least_ratio)
+    sure = {t for t, r in ratio.items() if r >= least_ratio and not any(t[:k] in doubtful for k in STEMS)}
+    model = ToxicityModel(frozenset(t for t in sure if not t.endswith("*")), frozenset(t for t in shared if t + "*" in sure), doubtful)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -247,7 +276,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     weighed = map_arrow(sample.select("toxic", "text"), weigh, "toxic int, weight double").toPandas()
     slope, offset = _fit_scale(weighed["weight"].to_numpy(), weighed["toxic"].to_numpy() == 1)
-    return ToxicityModel(model.words, model.stems, slope, offset)
+    return ToxicityModel(model.words, model.stems, doubtful, slope, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:

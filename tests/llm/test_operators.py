@@ -146,6 +146,13 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 600 and len(sizes) == 8
 
 
+def test_columns_named_in_other_case_are_replaced(spark):
+    docs = documents(spark).select("doc_id", "text", F.lit("x").alias("Slot"))
+    assert balanced_shards(spark, docs, shards=2).columns == ["doc_id", "text", "size", "text_crc32", "shard", "slot"]
+    stored = spark.createDataFrame([(1, [], "x")], "doc_id long, ids array<int>, Text string")
+    assert decode_documents(spark, stored, f"{TOKENIZERS}/byte_bpe_50k.json").columns == ["doc_id", "text"]
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
     urls = {"http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "x://example.net/fr": ("example.net", "/fr", "net/", "block"),
@@ -156,6 +163,8 @@ def test_url_rules(spark):
     found = by_key(judge_urls(spark, pages, rules), "page_id")
     assert [tuple(found[k])[1:] for k in range(len(urls))] == list(urls.values())
     assert judge_urls(spark, pages, {}).where("rule is not null").count() == 0
+    long = spark.createDataFrame([(1, f"http://{'a.' * 100_000}example.net/en/{'b/' * 100_000}")] * 2, "page_id long, url string")
+    assert [(r["rule"], r["verdict"]) for r in judge_urls(spark, long, rules).collect()] == [("example.net/en/", "allow")] * 2
 
 
 def test_nearest_vectors_equal_brute_force(spark):
@@ -249,9 +258,12 @@ def test_clause_grammar_weighs_context(spark):
     assert weigh("you fool") > weigh("a fool") > weigh("not a fool") > weigh("nice day") == 0
     assert weigh("he said fool") < weigh("a fool") == weigh("blaggard")
     assert weigh("i will kill you") > 0 == weigh("kill the lights")
+    assert weigh("a fool, he said") == weigh("he said a fool") < weigh("a fool")
     assert weigh("you—fool") == weigh("you fool") and weigh("you:fool") == weigh("you: fool") == weigh("a fool")
     assert weigh("fool,fool/fool") == 3 * weigh("fool") and weigh("not.fool") == weigh("fool") > weigh("not-fool")
     assert weigh("not 3.5 fool") == weigh("not a fool")
+    wary = ToxicityModel(doubtful=frozenset(["grum"]))
+    assert wary.weights(["grumble", "grumble " + "word " * 30 + "grumpy", "grumble on, grumpy", "not grumble, a grumpy"]).tolist() == [0, 0, 2, 1.5]
     scores = by_key(score_toxicity(documents(spark, [None, "", "fool fool fool"]), model))
     assert scores[0]["score"] == scores[1]["score"] < scores[2]["score"] <= 1
     assert drop_toxic(documents(spark, [None, "fool. " * 50]), model).count() == 1
