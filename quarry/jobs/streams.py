@@ -185,8 +185,11 @@ def plate_sessions_bounded_lateness(spark: SparkSession, tables_dir: str, hours:
     counts = (age >= F.expr("INTERVAL 0 HOUR")) & (age < F.expr(f"INTERVAL {hours} HOUR"))
     records = _topic(spark, tables_dir)
     late = start_append(flows.plate_times(records).where(~F.coalesce(counts, F.lit(False))), f"{out}/late", f"{ck}/late")
-    run_to_end(flows.closed_plate_sessions(records.where(counts), f"{out}/sessions", f"{ck}/sessions", lateness=f"{hours} hours"))
-    run_to_end(late)
+    try:
+        run_to_end(flows.closed_plate_sessions(records.where(counts), f"{out}/sessions", f"{ck}/sessions", lateness=f"{hours} hours"))
+        run_to_end(late)
+    finally:
+        late.stop()
     return read_appended(spark, f"{out}/sessions", flows.SESSION_SCHEMA)
 
 
