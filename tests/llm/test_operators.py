@@ -251,6 +251,14 @@ def test_toxicity_of_held_out_texts(spark, sf01):
     assert found["predicted"][found["toxic"] == 1].mean() > 0.7
 
 
+def test_toxic_texts_of_four_languages_are_found(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    found = jobs.document_toxicity(spark, tables).where("held_out").join(labels, "doc_id").toPandas()
+    assert found["predicted"][found["toxic"] == 1].mean() > 0.9
+    assert found["predicted"][found["toxic"] == 0].mean() < 0.01
+
+
 def test_clause_grammar_weighs_context(spark):
     # Sentences made up for this test.
     model = ToxicityModel(frozenset(["fool"]), frozenset(["blag"]))
