@@ -302,3 +302,11 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.where("size(ids) = length").count() == packed.count()
+
+
+def test_pipeline_on_empty_tables(spark, sf001, scratch):
+    import corpus_pipeline
+
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").where("false").write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
