@@ -24,7 +24,7 @@ from quarry.llm.blocks import WordIds, WordNumbers, gather, map_arrow, text_bloc
 #: Contractions, then runs of letters, digits or other signs with at most one space before, then white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space beside other white space.
-_WIDE_SPACE = re.compile(r" \s|\s ")
+WIDE_SPACE = re.compile(r" (?:\s|(?<=\s ))")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -157,7 +157,7 @@ class PairIndexEncoder:
         if self.added and self._specials.search(text):
             parts = self._specials.split(text)
             return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._words.findall(part))]
-        if _WIDE_SPACE.search(text):
+        if WIDE_SPACE.search(text):
             return self._words.findall(text)
         first, *others = text.split(" ")
         return [first, *map(" ".__add__, others)]

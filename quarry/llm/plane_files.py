@@ -14,7 +14,6 @@ any of them with the index alone.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.blocks import WordIds, map_arrow, text_blocks
+from quarry.llm.pair_index_bpe import WIDE_SPACE, byte_alphabet
 
 CHUNK_IDS = 1 << 16
 #: A file is closed at the end of the document that takes it past so many ids.
@@ -36,6 +36,8 @@ FILE_IDS = 1 << 23
 _FEW_FILES = 100_000
 MAGIC = int.from_bytes(b"planes01", "big")
 _TRAILER = struct.Struct(">qqq")
+#: Words that the library encodes as one text, and texts that it encodes at once.
+_JOINED_WORDS, _TEXTS = 64, 256
 
 
 def compress_planes(ids: np.ndarray) -> list[bytes]:
@@ -108,8 +110,9 @@ class StoredWordTokenizer:
     """A byte-level tokenizer of the ``tokenizers`` library that encodes each distinct word once.
 
     With these vocabularies a single space between two other signs always begins a
-    token, so the library gets the distinct pieces between such spaces.  Texts with
-    wider white space or with special tokens go to it whole.
+    token.  So texts are cut at such spaces, and the library gets the distinct words
+    many at a time, joined by spaces.  Texts with wider white space or with special
+    tokens go to it whole.
     """
 
     def __init__(self, spec: str) -> None:
@@ -117,22 +120,42 @@ class StoredWordTokenizer:
         self._library = Tokenizer.from_str(spec)
         self._library.no_truncation()
         self._library.no_padding()
-        special = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
-        self._uncut = re.compile("|".join([r" \s", r"\s ", *special]))
+        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
+        space = next(sign for sign, byte in byte_alphabet().items() if byte == ord(" "))
+        vocabulary = self._library.get_vocab()
+        self._begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._begins_word[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         self._store = WordIds(self._encode_distinct)
 
     def _pieces(self, text: str) -> list[str]:
-        if self._uncut.search(text):
-            return [text]
+        """The words of a text, each without the space before it; a piece that stands behind no space has one added."""
+        if WIDE_SPACE.search(text) or any(token in text for token in self._special):
+            return [" " + text]
         first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)]
+        return [" " + first, *others]
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        ids, lengths = [np.empty(0, "<u4")], []
+        for at in range(0, len(texts), _TEXTS):  # the library's own results take far more memory than the ids
+            found = [e.ids for e in self._library.encode_batch_fast(texts[at:at + _TEXTS], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        return np.concatenate(ids), np.array(lengths, np.int64)
 
     def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = []
-        for at in range(0, len(pieces), 4096):  # the library's own results take about a kilobyte each
-            found += [e.ids for e in self._library.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum())), np.cumsum(lengths) - lengths, lengths
+        joined = np.fromiter((bool(p) and not (p[0].isspace() or p[-1].isspace()) for p in pieces), bool, len(pieces))
+        words = [pieces[k] for k in np.flatnonzero(joined)]
+        ids, _ = self._encode([" " + " ".join(words[at:at + _JOINED_WORDS]) for at in range(0, len(words), _JOINED_WORDS)])
+        begins = np.flatnonzero(self._begins_word[ids])
+        if len(begins) != len(words):  # a vocabulary that marks spaces in another way
+            joined[:], ids, begins = False, ids[:0], begins[:0]
+        others = [pieces[k] for k in np.flatnonzero(~joined)]
+        more, sizes = self._encode([p[1:] if p.startswith(" ") else " " + p for p in others])
+        starts, lengths = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        starts[joined], lengths[joined] = begins, np.diff(begins, append=len(ids))
+        starts[~joined], lengths[~joined] = len(ids) + np.cumsum(sizes) - sizes, sizes
+        return np.concatenate([ids, more]), starts, lengths
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for an empty text or NULL."""

@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 from quarry.llm import jobs
 from quarry.llm.centroid_clusters import cluster_vectors, encode_subvectors
 from quarry.llm.hard_negatives import BestEntries, mine_hard_negatives, strassen
-from quarry.llm.plane_files import PlaneFile, compress_planes, documents_of, read_token_files, restore_planes, write_token_files
+from quarry.llm.plane_files import (
+    PlaneFile, StoredWordTokenizer, compress_planes, documents_of, read_token_files, restore_planes, write_token_files,
+)
 
 VOCABULARY = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 # Column names that the operators use themselves.
@@ -169,3 +171,21 @@ def test_no_documents_give_no_ids(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(spark, docs, VOCABULARY, f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_library_gets_many_words_at_a_time():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        tokenizer = StoredWordTokenizer(file.read())
+    library, given = tokenizer._library, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokenizer._library = Counting()
+    texts = [" ".join(f"w{k}'s{k * k}\n{k}é" for k in range(at, at + 400)) for at in (0, 200, 400)]
+    texts += ["w1 \u0301x ends\n", "\nw1 starts", "w1", " w1", "w1 ", "ends\n starts", "starts \nends", "a b<|endoftext|>c d", None, ""]
+    for text, ids in zip(texts, tokenizer.encode_texts(texts), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert len(given) < 50  # of more than 800 distinct words
