@@ -5,11 +5,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import jobs
+from quarry.llm.blocks import WordIds, map_arrow
 from quarry.llm.centroid_clusters import cluster_vectors, encode_subvectors
 from quarry.llm.hard_negatives import BestEntries, mine_hard_negatives, strassen
 from quarry.llm.plane_files import (
@@ -189,3 +191,32 @@ def test_library_gets_many_words_at_a_time():
     for text, ids in zip(texts, tokenizer.encode_texts(texts), strict=True):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
     assert len(given) < 50  # of more than 800 distinct words
+
+
+def test_repeated_words_stay_encoded():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        return np.frombuffer("".join(words).encode(), np.uint8).astype("<u4"), np.cumsum(lengths) - lengths, lengths
+
+    store = WordIds(encode, limit=3)
+    for words in (["aa", "b", "aa", "c", "dd"], ["aa", "dd", "e"], ["dd", "f", "b"], ["aa", "dd", ""]):
+        assert [bytes(ids.astype(np.uint8)).decode() for ids in store.of([words, [], words[::-1]])] == [
+            "".join(words), "", "".join(words[::-1])]
+    once = WordIds(encode, limit=3)
+    encoded.clear()
+    for words in (["aa", "b", "aa", "c", "dd"], ["aa", "e"]):
+        list(once.of([words]))
+    assert encoded == ["aa", "b", "c", "dd", "e"]
+
+
+def test_long_texts_travel_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("ten bytes "), 1000).alias("text"))
+    found = [row["size"] for row in map_arrow(texts, sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
