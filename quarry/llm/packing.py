@@ -8,28 +8,31 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.blocks import WordIds, map_arrow, text_blocks
+from quarry.llm.blocks import WordIds, gather, map_arrow, text_blocks
 from quarry.llm.pair_index_bpe import PairIndexEncoder
 from quarry.session import new_work_path
 
 #: Pieces that one task packs together.  Each such group leaves one part-filled sequence or so.
 GROUP_PIECES = 16_384
-#: Contractions, letters, single digits and runs of other signs, as the word vocabulary cuts its text.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: What the word vocabulary sets apart from the letters around it: contractions, single digits and runs of other signs.
+_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+"
+#: Signs beyond the Latin letters, and the one Latin letter that has two signs in lower case.
+_FOREIGN = re.compile("[İɐ-\U0010ffff]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class SpacedTextEncoder:
     """The ids that the ``tokenizers`` library gives with a lower-casing vocabulary that drops white space.
 
-    No token crosses white space, so each distinct word is encoded once.  Words
-    with signs beyond the Latin letters, and texts with special tokens or
-    separator signs, go to the library itself.
+    No token crosses white space, so each distinct word of a block of texts is
+    cut once, and each distinct part of words is encoded once.  Words with
+    signs beyond the Latin letters, and texts with special tokens or separator
+    signs, go to the library itself.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -37,7 +40,7 @@ class SpacedTextEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._encoder = PairIndexEncoder(tokenizer_json)
-        self._store = WordIds(self._encode_distinct)
+        self._store = WordIds(self._encode_parts)
 
     def forget_words(self) -> None:
         """Frees the words encoded so far, for a worker that may stay idle from now on."""
@@ -48,18 +51,32 @@ class SpacedTextEncoder:
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for an empty text or NULL."""
-        whole = [bool(t) and (any(s in t for s in self._encoder.added) or bool(_SEPARATORS.search(t))) for t in texts]
-        found = self._store.of([] if w else (t or "").split() for t, w in zip(texts, whole))
-        for text, as_one, ids in zip(texts, whole, found):
-            yield self._encode_in_library([text])[0] if as_one else ids
-
-    def _encode_distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        foreign = [k for k, w in enumerate(words) if not w.isascii() and max(w) >= "ɐ"]
+        special = [*self._encoder.added, *_SEPARATORS]
+        whole = [bool(t) and any(s in t for s in special) for t in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if w else t or "" for t, w in zip(texts, whole)], pa.string()))
+        offsets, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        ids, starts, lengths = self._encode_words(words.dictionary)
+        word_of = words.indices.to_numpy()
+        for text, as_one, start, stop in zip(texts, whole, offsets[:-1], offsets[1:]):
+            yield self._encode_in_library([text])[0] if as_one else ids[gather(starts, lengths, word_of[start:stop])]
+
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids start and how many there are."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), _SIGNS, r" \0 ")
+        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(words, _FOREIGN.pattern), words, spaced), " ")
+        parts = split.flatten().dictionary_encode()
+        part_of = parts.indices.to_numpy()
+        ids, starts, lengths = self._store.places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.concatenate([[0], np.cumsum(lengths[part_of])])[split.offsets.to_numpy()]
+        return ids[gather(starts, lengths, part_of)], ends[:-1], np.diff(ends)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        foreign = [k for k, part in enumerate(parts) if not part.isascii() and _FOREIGN.search(part)]
         others = set(foreign)
-        ids, starts, lengths = self._encoder.encode_pieces(
-            [[] if k in others else _WORDS.findall(w.lower()) for k, w in enumerate(words)])
+        ids, starts, lengths = self._encoder.encode_words([b"" if k in others else p.encode() for k, p in enumerate(parts)])
+        ids = ids.astype("<u4")
         if foreign:
-            extra = self._encode_in_library([words[k] for k in foreign])
+            extra = self._encode_in_library([parts[k] for k in foreign])
             lengths[foreign] = [len(x) for x in extra]
             starts[foreign] = len(ids) + np.cumsum(lengths[foreign]) - lengths[foreign]
             ids = np.concatenate([ids, *extra])

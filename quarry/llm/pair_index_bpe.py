@@ -110,8 +110,9 @@ class PairIndexEncoder:
                 index[rank].append(places[a:b])
 
         places = np.flatnonzero(after >= 0)
-        for value in np.unique(token[places]):
-            own = places[token[places] == value]
+        places = places[np.argsort(symbols[places], kind="stable")]
+        edges = np.cumsum(np.bincount(symbols[places], minlength=256))[:-1]
+        for value, own in zip(self.byte_ids, np.split(places, edges)):
             add(self._ranks(self._by_left, value, token[own + 1]), own)
         for rank in range(len(index)):
             if index[rank] is None:

@@ -14,7 +14,7 @@ from quarry.llm import jobs
 from quarry.llm.components import connected_components
 from quarry.llm.histogram_sort import balanced_shards
 from quarry.llm.language import fit_languages, identify_languages, keep_identified
-from quarry.llm.packing import SumOfSquaresPacker, pack_documents
+from quarry.llm.packing import SpacedTextEncoder, SumOfSquaresPacker, pack_documents
 from quarry.llm.page_text import extract_main_text, leaf_blocks
 from quarry.llm.pair_index_bpe import decode_documents, encode_documents
 from quarry.llm.pivot_search import nearest_by_inner_product
@@ -85,6 +85,19 @@ def test_packed_places_have_checksums_of_their_ids(spark, scratch):
     assert not found
 
 
+def test_parts_of_words_are_encoded_once_for_packing(monkeypatch):
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = SpacedTextEncoder(file.read())
+    encoded, encode_words = [], encoder._encoder.encode_words
+    monkeypatch.setattr(encoder._encoder, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    blocks = [["The house, the HOUSE.", None, "it's \"Émile's\" house"], ["house! (the house)", "", "İzmir², 日本 x日"],
+              ["the<|endoftext|>house", "a\x1cb", " \u2003house\n"]]
+    for texts in blocks:
+        for text, ids in zip(texts, encoder.encode_texts(texts), strict=True):
+            assert ids.tolist() == encoder._library.encode(text or "", add_special_tokens=False).ids
+    assert encoded.count(b"house") == encoded.count(b"the") == 1
+
+
 def test_packer_takes_the_least_sum_of_squares():
     draw = np.random.default_rng(3)
     packer, gaps = SumOfSquaresPacker(12), Counter()
