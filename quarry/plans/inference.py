@@ -71,22 +71,27 @@ def linear_scorer_factory(spark: SparkSession, weights: np.ndarray, intercepts:
     return factory
 
 
+def layer_parts(layers: list[int], flat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each layer's matrix (inputs x outputs) and intercepts, as views of a network's flat weights."""
+    parts, at = [], 0
+    for inputs, outputs in zip(layers, layers[1:]):
+        matrix = flat[at:at + inputs * outputs].reshape(inputs, outputs)
+        parts.append((matrix, flat[at + inputs * outputs:at + (inputs + 1) * outputs]))
+        at += (inputs + 1) * outputs
+    return parts
+
+
 def network_scorer_factory(spark: SparkSession, layers: list[int], weights: np.ndarray, scale: float = 1.0,
                            max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[], Scorer]:
     """Factory of a scorer for Spark ML's multilayer perceptron, which reads inputs times ``scale``.
 
     ``weights`` is the model's flat vector: per layer a matrix, column by column, and
-    then its intercepts.  Hidden layers are sigmoids.
+    then its intercepts (see ``layer_parts``).  Hidden layers are sigmoids.
     """
     flat = np.asarray(weights, dtype=np.float64)
     if flat.nbytes > max_bytes:
         raise ValueError(f"model of {flat.nbytes} bytes exceeds the broadcast bound of {max_bytes}")
-    parts, at = [], 0
-    for inputs, outputs in zip(layers, layers[1:]):
-        matrix = flat[at:at + inputs * outputs].reshape(inputs, outputs)
-        parts.append((matrix, flat[at + inputs * outputs:at + (inputs + 1) * outputs]))
-        at += (inputs + 1) * outputs
-    shared = spark.sparkContext.broadcast(parts)
+    shared = spark.sparkContext.broadcast(layer_parts(layers, flat))
 
     def factory() -> Scorer:
         *hidden, last = shared.value
