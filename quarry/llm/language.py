Find the letters of words without a slow pattern (op1_language_id)

Symptom: Identifying languages takes 768 CPU seconds per GB of documents, nearly all of them in Python.
Evidence: A profile of the scoring of 6,410 documents shows 14.8 of 19.5 seconds in one regular expression. To leave out fractions and Roman numerals, it compares every letter with a list of hundreds of signs.
Fix: Words are found with a short pattern, and only those that really hold a numeral are cut at it. The words are the same for every Unicode character, which a test checks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 691 -> 370 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5047 -> 2029 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 114 -> 42 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 283 -> 192 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -16,12 +16,22 @@ from quarry.llm.blocks import keep_rows, map_arrow, number_texts, segment_sums,
 
 #: Longest character n-gram that an unseen word is looked up by.
 LONGEST = 5
-#: Signs such as fractions and Roman numerals, which regular expressions take for word signs but not for digits.
-_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+#: Runs of letters and of signs such as fractions and Roman numerals, which regular expressions do not tell from letters.
+_RUNS = re.compile(r"[^\W\d_]+")
+_NUMERALS = re.compile("[%s]+" % "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha()))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_words(text: str) -> list[str]:
+    """The words of a text: its runs of letters, without digits, numerals or other signs."""
+    if text.isalpha():
+        return [text]
+    runs = _RUNS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in _NUMERALS.split(run) if word]
+
+
 def word_keys(words: list[str]) -> np.ndarray:
     """A 64-bit key for each word."""
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words)).view(np.int64)
@@ -77,7 +87,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its share of the likelihood; ``und`` and 0 without a letter."""
         codes, offsets, pieces = number_texts((t or "").lower().split() for t in texts)
-        found = [_LETTERS.findall(p) for p in pieces]
+        found = [letter_words(p) for p in pieces]
         words = self.word_scores([w for own in found for w in own]) if self.languages else np.zeros((sum(map(len, found)), 0))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         scores = segment_sums(words, np.concatenate([[0], np.cumsum(sizes)]))
@@ -115,7 +125,7 @@ def fit_languages(docs: DataFrame, language: str = "lang", key: str = "doc_id",
         for block in text_blocks(batches, "text"):
             texts, own = block.column("text").to_pylist(), np.array(block.column("lang").to_pylist(), object)
             for name in set(own):
-                codes, _, words = number_texts(_LETTERS.findall(texts[k].lower()) for k in np.flatnonzero(own == name))
+                codes, _, words = number_texts(letter_words(texts[k].lower()) for k in np.flatnonzero(own == name))
                 times = np.bincount(codes, minlength=len(words))
                 for level in range(LONGEST + 1):
                     keys, owner = gram_keys(words, level) if level else (word_keys(words), np.arange(len(words)))
@@ -164,6 +174,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -
     A model that knows no language keeps every text with a letter.
     """
     if not model.languages:
-        return keep_rows(docs, text, lambda texts: (_LETTERS.search(t or "") for t in texts))
+        return keep_rows(docs, text, lambda texts: (any(map(str.isalpha, t or "")) for t in texts))
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return keep_rows(docs, text, lambda texts: (found[0] != "und" for found in sent.value.predict(texts)))

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from quarry.llm import jobs
 from quarry.llm.components import connected_components
 from quarry.llm.histogram_sort import balanced_shards
-from quarry.llm.language import fit_languages, identify_languages, keep_identified
+from quarry.llm.language import fit_languages, identify_languages, keep_identified, letter_words
 from quarry.llm.packing import SpacedTextEncoder, SumOfSquaresPacker, pack_documents
 from quarry.llm.page_text import extract_main_text, leaf_blocks
 from quarry.llm.pair_index_bpe import decode_documents, encode_documents
@@ -250,6 +251,22 @@ def test_language_of_held_out_texts(spark, sf01):
     assert by_key(identify_languages(documents(spark, ["the"]), nothing))[0]["lang_pred"] == "und"
 
 
+def test_words_are_runs_of_letters():
+    signs = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    for text in ("", "word", "½² Ⅷ 12_3", "l'été, 3x² naïve_Ⅷth a½b½½c", "日本語 五 \U0001f10b x\U0001f10by", signs, signs[::-1]):
+        assert letter_words(text) == ["".join(run) for letters, run in groupby(text, str.isalpha) if letters]
+
+
+def test_languages_of_odd_rows(spark):
+    rows = [(1, "the old house", "en")] * 3 + [(2, "das alte haus", "de")] * 3 + [
+        (None, "the house", None), (3, None, "en"), (4, "", None), (5, "½² Ⅷ 12_3 !", None), (6, "alte²haus", None), (6, "alte²haus", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = fit_languages(docs)
+    found = Counter((r["doc_id"], r["lang_pred"]) for r in identify_languages(docs, model).collect())
+    assert found == {(1, "en"): 3, (2, "de"): 3, (None, "en"): 1, (3, "und"): 1, (4, "und"): 1, (5, "und"): 1, (6, "de"): 2}
+    assert keep_identified(docs, model).count() == 9
+
+
 def test_unlabelled_texts_are_kept(spark):
     import corpus_pipeline
 
