@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -93,8 +94,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                  text: str = "text") -> DataFrame:
     """Each document's ids and a closing ``end_id``, cut only where longer than ``capacity``.
 
-    Returns per piece ``key``, ``piece`` (from 0), ``start``, ``length`` and its
-    ``ids``.  An empty text or NULL is one piece that holds the closing id.
+    Returns per piece ``key``, ``piece`` (from 0), ``start``, ``length``, its ``ids``
+    and ``ids_crc32``, the checksum of the ids as 32-bit numbers.  An empty text or
+    NULL is one piece that holds the closing id.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file, about 2 MB
@@ -109,17 +111,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     rows.append(row)
                     start.append(at)
                     length.append(min(capacity, len(ids) + 1 - at))
-            start, ends = np.array(start, np.int64), np.cumsum([0, *length])
-            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(held).view(np.int32)))
+            start, ends, held = np.array(start, np.int64), np.cumsum([0, *length]), np.concatenate(held)
+            sums = [zlib.crc32(held[a:b]) for a, b in zip(ends, ends[1:])]
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(held.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [block.column("key").take(pa.array(rows, pa.int64())), pa.array((start // capacity).astype(np.int32)),
-                 pa.array(start), pa.array(length, pa.int64()), pieces],
-                ["key", "piece", "start", "length", "ids"])
+                 pa.array(start), pa.array(length, pa.int64()), pieces, pa.array(sums, pa.int64())],
+                ["key", "piece", "start", "length", "ids", "ids_crc32"])
         encoder.forget_words()
 
     source = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return map_arrow(source, run, f"key {kind}, piece int, start long, length long, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, piece int, start long, length long, ids array<int>, ids_crc32 long"
+    return map_arrow(source, run, schema).withColumnRenamed("key", key)
 
 
 class SumOfSquaresPacker:
@@ -194,7 +198,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, ca
     Texts that are empty or NULL take one place, repeated rows are packed each,
     other columns are ignored, and no documents give no rows.  The pieces are
     written to the work folder once, so the texts are encoded once.  Only their
-    lengths are sorted and packed; the places then join the stored ids.
+    lengths are sorted and packed; the places then join the stored ids.  Without
+    the column ``ids``, only the pieces' other columns are read again and joined.
     """
     path, places_path = new_work_path(spark, "token-pieces"), new_work_path(spark, "token-places")
     pieces = token_pieces(docs, tokenizer_path, capacity, end_id, key, text)

@@ -86,6 +86,16 @@ def test_packed_places_have_checksums_of_their_ids(spark, scratch):
     assert not found
 
 
+def test_places_are_found_without_moving_the_ids(spark, scratch):
+    rows = [(None, "one two"), (None, None), (1, "three four five"), (1, "three four five"), (2, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    packed = jobs.packed_documents(spark, scratch)
+    assert "own_ids_crc32#" in (plan := packed._jdf.queryExecution().executedPlan().toString()) and "own_ids#" not in plan
+    library = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    sums = [(k, zlib.crc32(np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes())) for k, t in rows]
+    assert Counter((r["doc_id"], r["ids_crc32"]) for r in packed.collect()) == Counter(sums)
+
+
 def test_parts_of_words_are_encoded_once_for_packing(monkeypatch):
     with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
         encoder = SpacedTextEncoder(file.read())
