Read only texts that may hold insults or threats (op7_toxicity)

Symptom: Scoring toxicity takes 417 Python CPU seconds per GB of documents, although most texts hold no insult or threat and weigh nothing.
Evidence: On 0.10 GB, the scoring tasks take 30 seconds. A profile shows that every word of every text is split off, numbered and looked up under ten stems, and that only then are harmless texts left out.
Fix: One search of the whole text first finds those in which a word begins like an insult or a threat. Only these go on to the grammar, and their words are looked up by stem only where the first three letters fit one. With more than 1,000 insults, stems and threats, all texts are read as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 488 -> 262 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2914 -> 670 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.16 GB, longest task 60 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 274 -> 196 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,10 @@ NEAR = 25
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Words, with the apostrophe before them, and clause ends; a point or colon before a digit is part of a number.
 _PARTS = re.compile(r"(['’]?)([^\W\d_]+)|[.!?;:]+(?!\d)")
+#: Most words that texts are searched for.  Far more take longer to search for than the texts take to read.
+SEARCHED = 1000
+#: The start of a text or a sign after which a word may begin: any but these letters.
+_BEFORE_WORD = "(?:^|[^a-zß-öø-ɏα-ωа-я])"
 
 
 @dataclass
@@ -107,12 +112,23 @@ class ToxicityModel:
     def __post_init__(self) -> None:
         self._grammar = clause_grammar()
         self._symbols = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
+        self._begins = {stem[:STEMS[0]] for stem in (*self.stems, *self.doubtful)}
+        serious = {*self.words, *self.stems, *self.doubtful, *WORDS["threat"].split()}
+        self._search = _BEFORE_WORD + f"(?:{'|'.join(map(re.escape, sorted(serious)))})" if len(serious) <= SEARCHED else ""
+
+    def _to_read(self, texts: list[str | None]) -> np.ndarray:
+        """Places of the texts with a word that begins like an insult or a threat; the others weigh nothing."""
+        lowered = pa.array([(t or "").lower() for t in texts], pa.string())
+        return np.flatnonzero(pc.match_substring_regex(lowered, self._search))
 
     def _symbol(self, word: str) -> str | None:
-        if word in self.words or any(word[:n] in self.stems for n in STEMS):
+        if word in self.words:
             return "insult"
-        if any(word[:n] in self.doubtful for n in STEMS):
-            return "suspect"
+        if word[:STEMS[0]] in self._begins:  # few words get here
+            if any(word[:n] in self.stems for n in STEMS):
+                return "insult"
+            if any(word[:n] in self.doubtful for n in STEMS):
+                return "suspect"
         return self._symbols.get(word)
 
     def _read(self, piece: str) -> tuple[int, tuple]:
@@ -131,13 +147,14 @@ class ToxicityModel:
 
     def weights(self, texts: list[str | None]) -> np.ndarray:
         """Summed clause weights of each text."""
-        codes, offsets, pieces = number_texts((t or "").lower().split() for t in texts)
+        rows = self._to_read(texts)
+        codes, offsets, pieces = number_texts((texts[row] or "").lower().split() for row in rows)
         read = [self._read(p) for p in pieces]
         sizes = np.fromiter((size for size, _ in read), np.int64, len(read))
         speaks = np.fromiter((bool(marks) for _, marks in read), bool, len(read))
         matters = np.fromiter((any(s in ("insult", "threat", "suspect") for _, s in marks) for _, marks in read), bool, len(read))
         out = np.zeros(len(texts))
-        for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
+        for row, start, stop in zip(rows, offsets, offsets[1:]):
             own = codes[start:stop]
             if matters[own].any():
                 before, spoken = np.cumsum(sizes[own]) - sizes[own], speaks[own]

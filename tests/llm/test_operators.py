@@ -299,6 +299,28 @@ def test_toxic_texts_of_four_languages_are_found(spark):
     assert found["predicted"][found["toxic"] == 0].mean() < 0.01
 
 
+def test_only_texts_with_serious_words_are_read():
+    # Sentences made up for this test.
+    words, stems, doubtful = frozenset(["fool", "σας", "été²x", "дурак"]), frozenset(["blag"]), frozenset(["grum"])
+    model = ToxicityModel(words, stems, doubtful)
+    texts = ["a nice day", "you FOOL", None, "", "tomfool", "foolish", "²fool 3fool _fool", "l'fool—blaggard", "ΣΑΣ", "élfool été²x", "you дурак",
+             "недурак", "İX", "日fool 日 fool", "kill you\nfool", "grumble", "grumble grumpy", "x\x00fool", "fool" * 3, "blag\u0301 Ⅷfool"]
+    assert model._to_read(texts[:6]).tolist() == [1, 5]
+    many = ToxicityModel(words | {f"other{k}" for k in range(2000)}, stems, doubtful)
+    assert many._to_read(texts).tolist() == list(range(len(texts)))
+    assert model.weights(texts).tolist() == many.weights(texts).tolist()
+    assert np.flatnonzero(model.weights(texts)).tolist() == [1, 6, 7, 8, 9, 10, 13, 14, 16, 17, 19]
+    assert model.weights([]).tolist() == []
+
+
+def test_toxicity_of_odd_rows(spark):
+    # Rows made up for this test: NULL and repeated ids, NULL and empty texts.
+    docs = spark.createDataFrame([(None, "you fool"), (1, "you fool"), (1, "you fool"), (2, None), (3, ""), (3, "nice day")], "doc_id long, text string")
+    model = ToxicityModel(frozenset(["fool"]))
+    bad, fine = model.scores(["you fool", ""]).tolist()
+    assert Counter(map(tuple, score_toxicity(docs, model).collect())) == {(None, bad): 1, (1, bad): 2, (2, fine): 1, (3, fine): 2}
+
+
 def test_clause_grammar_weighs_context(spark):
     # Sentences made up for this test.
     model = ToxicityModel(frozenset(["fool"]), frozenset(["blag"]))
